@@ -15,6 +15,16 @@ ABSENT_IDENTIFIERS = ("nan", "none", "null")
 _WS = r"[\s\x1c-\x1f]"
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and apply ``body`` to it.
+
+    Column functions that use their input many times would otherwise copy a
+    complex input expression into every use; binding it as a lambda variable
+    keeps the expression tree, and generated code, small.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def is_missing(c: Column) -> Column:
     """True when the cell is null or one of the null tokens (never null itself)."""
     return c.isNull() | c.isin(*NULL_TOKENS)

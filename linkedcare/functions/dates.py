@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linkedcare.functions.cells import let
+
 # English month abbreviations, in calendar order.
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec")
@@ -25,7 +27,7 @@ def _as_date(value) -> Column:
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string"))
-    return F.try_to_date(text, F.lit("yyyy-M-d"))
+    return F.try_to_date(text, "yyyy-M-d")
 
 
 def parse_dd_mon_yy(c: Column, as_of=None) -> Column:
@@ -35,25 +37,28 @@ def parse_dd_mon_yy(c: Column, as_of=None) -> Column:
     00-68 are 20xx. With ``as_of``, the century is the latest that puts the date
     on or before ``as_of``.
     """
+    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+
+    def parse(s: Column) -> Column:
+        parts = F.split(s, "-")
+        day = F.get(parts, 0).try_cast("int")
+        month = F.array_position(months, F.lower(F.get(parts, 1)))
+        yy = F.get(parts, 2).try_cast("int")
+        month = F.when(month > 0, month)
+        if as_of is None:
+            year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
+            return _ymd(year, month, day)
+        later = _ymd(yy + 2000, month, day)
+        return let(later, lambda d: F.when(d <= _as_date(as_of), d).otherwise(_ymd(yy + 1900, month, day)))
+
     matched = F.coalesce(c.rlike(_DD_MON_YY), F.lit(False))
-    day = F.regexp_extract(c, _DD_MON_YY, 1).try_cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.lower(F.regexp_extract(c, _DD_MON_YY, 2)))
-    yy = F.regexp_extract(c, _DD_MON_YY, 3).try_cast("int")
-    month = F.when(month > 0, month)
-    if as_of is None:
-        year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-        return F.when(matched, _ymd(year, month, day))
-    limit = _as_date(as_of)
-    later = _ymd(yy + 2000, month, day)
-    earlier = _ymd(yy + 1900, month, day)
-    return F.when(matched, F.when(later <= limit, later).otherwise(earlier))
+    return F.when(matched, let(c, parse))
 
 
 def parse_iso_ymd(c: Column) -> Column:
     """Parse ``yyyy-m-d`` (4-digit year, 1-2 digit month and day, a real date)."""
     matched = F.coalesce(c.rlike(_ISO_YMD), F.lit(False))
-    return F.when(matched, F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(matched, F.try_to_date(c, "yyyy-M-d"))
 
 
 def age_years(dob: Column, as_of) -> Column:

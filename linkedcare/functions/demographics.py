@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkedcare.functions.cells import is_present, strip
+from linkedcare.functions.cells import is_present, let, strip
 from linkedcare.functions.dates import _as_date, parse_iso_ymd
 
 # UK postcode shape, written without the separating spaces.
@@ -21,11 +21,11 @@ def is_valid_postcode(c: Column) -> Column:
 
 def clean_postcode(c: Column) -> Column:
     """Spaces removed, upper case, one space before the inward code; null when not a postcode."""
-    compact = strip(F.upper(F.regexp_replace(c, " ", "")))
-    ok = F.coalesce(compact.rlike(POSTCODE_COMPACT), F.lit(False))
-    outward = compact.substr(F.lit(1), F.length(compact) - 3)
-    inward = F.substring(compact, -3, 3)
-    return F.when(ok, F.concat(outward, F.lit(" "), inward))
+    def fmt(compact: Column) -> Column:
+        ok = F.coalesce(compact.rlike(POSTCODE_COMPACT), F.lit(False))
+        outward = compact.substr(F.lit(1), F.length(compact) - 3)
+        return F.when(ok, F.concat(outward, F.lit(" "), F.substring(compact, -3, 3)))
+    return let(strip(F.upper(F.regexp_replace(c, " ", ""))), fmt)
 
 
 def title_case(c: Column) -> Column:
@@ -41,14 +41,12 @@ def title_case(c: Column) -> Column:
 
 def clean_name(c: Column) -> Column:
     """Stripped and title-cased; blank becomes null."""
-    s = strip(c)
-    return F.when(F.length(s) > 0, title_case(s))
+    return let(strip(c), lambda s: F.when(F.length(s) > 0, title_case(s)))
 
 
 def clean_sex(c: Column) -> Column:
     """Lower case and stripped; blank becomes null. Any other value passes."""
-    s = strip(F.lower(c))
-    return F.when(F.length(s) > 0, s)
+    return let(strip(F.lower(c)), lambda s: F.when(F.length(s) > 0, s))
 
 
 def clean_birth_date(c: Column, as_of) -> Column:

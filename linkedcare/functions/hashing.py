@@ -38,4 +38,4 @@ class HmacKey:
         """Lower-case hex HMAC-SHA256 of ``message`` (binary or UTF-8 text); null for null."""
         msg = message.cast("binary")
         inner = F.unhex(F.sha2(F.concat(self.ipad, msg), 256))
-        return F.when(msg.isNotNull(), F.sha2(F.concat(self.opad, inner), 256))
+        return F.sha2(F.concat(self.opad, inner), 256)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkedcare.functions.cells import remove_whitespace
+from linkedcare.functions.cells import let, remove_whitespace
 
 
 def normalise_identifier(c: Column) -> Column:
@@ -31,10 +31,9 @@ def check_digit_ok(n: Column) -> Column:
 
 def is_valid_identifier(c: Column) -> Column:
     """Whitespace-free form of the cell passes the check digit test."""
-    return check_digit_ok(normalise_identifier(c))
+    return F.coalesce(let(normalise_identifier(c), check_digit_ok), F.lit(False))
 
 
 def clean_identifier(c: Column) -> Column:
     """Whitespace-free identifier when valid, else null."""
-    n = normalise_identifier(c)
-    return F.when(check_digit_ok(n), n)
+    return let(normalise_identifier(c), lambda n: F.when(check_digit_ok(n), n))
