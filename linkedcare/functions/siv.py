@@ -48,10 +48,25 @@ def _hex64(x: Column) -> Column:
     return F.lpad(F.hex(x), 16, "0")
 
 
+_XOR_KEY_HEX = "00" * 16  # public key: the XOR below is key-independent
+
+
+def xor16(a: Column, b: Column) -> Column:
+    """XOR of two 16-byte binary values, computed by AES itself.
+
+    CBC decryption returns ``D(c1) xor IV``. With ``c1 = E(a)`` and ``IV = b``
+    that is ``a xor b`` under any key. ``aes_encrypt(a, k, 'CBC', 'PKCS', 0)``
+    yields ``0 || E(a) || E(pad xor E(a))``, which is exactly ``c1`` plus a
+    block that decrypts to valid padding.
+    """
+    k = F.unhex(F.lit(_XOR_KEY_HEX))
+    chain = F.aes_encrypt(a, k, F.lit("CBC"), F.lit("PKCS"), F.unhex(F.lit(_ZERO_HEX))).substr(_i(17), _i(32))
+    return F.aes_decrypt(F.concat(b, chain), k, F.lit("CBC"), F.lit("PKCS"))
+
+
 def xor_block(a: Column, b: Column) -> Column:
     """XOR of two 16-byte values given as 32 hex digits."""
-    return F.concat(_hex64(_w64(a.substr(_i(1), _i(16))).bitwiseXOR(_w64(b.substr(_i(1), _i(16))))),
-                    _hex64(_w64(a.substr(_i(17), _i(16))).bitwiseXOR(_w64(b.substr(_i(17), _i(16))))))
+    return F.hex(xor16(F.unhex(a), F.unhex(b)))
 
 
 def xor_prefix(a: Column, b: Column, n: Column) -> Column:
@@ -124,17 +139,29 @@ class SivKey:
                       .select("k1", "k2", dbl(F.col("l")).alias("k1s"))
                       .select("k1", "k2", "k1s", dbl(F.col("k1s")).alias("k2s")))
         self._by_ad: dict[bytes, Column] = {}
+        self._spark = spark
 
     def constants(self, ad: bytes) -> Column:
-        """Struct of per-key, per-associated-data constants, as one scalar subquery."""
+        """Struct of per-key, per-associated-data constants, as one scalar subquery.
+
+        Spark derives them once in a one-row job; the values are then held in a
+        one-row relation, so every use in a row plan is a trivial subquery that
+        prints no key material.
+        """
         if ad not in self._by_ad:
             k1, k1s, k2s = F.col("k1"), F.col("k1s"), F.col("k2s")
             d0 = aes_block(k1, k1s)  # CMAC of the zero block
             d = xor_block(dbl(d0), cmac(k1, F.lit(ad.hex().upper()), k1s, k2s))
             row = (self._base.select("k1", "k2", "k1s", "k2s", d.alias("d"))
-                   .select(F.struct("k1", "k2", "k1s", "k2s", "d",
-                                    xor_block(dbl(F.col("d")), k1s).alias("short")).alias("c")))
-            self._by_ad[ad] = row.scalar()
+                   .select("k1", "k2", "k1s", "k2s", "d", xor_block(dbl(F.col("d")), k1s).alias("short"))
+                   .first())
+            values = row.asDict()
+            schema = ("c struct<k1: binary, k2: binary, k1s: string, k2s: string, d: string, short: string, "
+                      "short_bin: binary>")
+            held = self._spark.createDataFrame(
+                [((values["k1"], values["k2"], values["k1s"], values["k2s"], values["d"], values["short"],
+                   bytearray(bytes.fromhex(values["short"]))),)], schema)
+            self._by_ad[ad] = held.scalar()
         return self._by_ad[ad]
 
 
@@ -162,24 +189,86 @@ def keystream(c: Column, counters_hex: Column) -> Column:
     return F.hex(F.aes_encrypt(F.unhex(counters_hex), c["k2"], F.lit("ECB"), F.lit("PKCS")))
 
 
+_PAD_BLOCK_HEX = "80" + "00" * 15
+
+
+def short_tag(c: Column, p: Column) -> Column:
+    """S2V tag (binary) of a plaintext shorter than 16 bytes: ``E(k1, pad(P) xor C)``.
+
+    The XOR with the constant ``C = dbl(D) xor K1`` is done by AES itself: CBC
+    mode XORs the first block with its IV, so the IV is set to ``C``.
+    """
+    padded = F.concat(p, F.unhex(F.lit(_PAD_BLOCK_HEX)).substr(_i(1), 16 - F.octet_length(p)))
+    return F.aes_encrypt(padded, c["k1"], F.lit("CBC"), F.lit("PKCS"), c["short_bin"]).substr(_i(17), _i(16))
+
+
+def first_counter(tag: Column) -> Column:
+    """The CTR start block (binary): the tag with bits 63 and 31 cleared.
+
+    Those are the top bits of bytes 9 and 13, i.e. the first hex digit of each,
+    where clearing the bit maps 8-F onto 0-7.
+    """
+    h = F.hex(tag)
+
+    def clear(d: Column) -> Column:
+        return F.translate(d, "89ABCDEF", "01234567")
+
+    return F.unhex(F.concat(h.substr(_i(1), _i(16)), clear(h.substr(_i(17), _i(1))), h.substr(_i(18), _i(7)),
+                            clear(h.substr(_i(25), _i(1))), h.substr(_i(26), _i(7))))
+
+
+def _counters(tag: Column, nbytes: Column) -> Column:
+    """CTR input blocks (binary) for ``nbytes`` of data."""
+    return F.when(nbytes < 16, first_counter(tag)).otherwise(
+        F.unhex(counter_blocks(F.hex(tag), nbytes * 2)))
+
+
+def _word(h: Column) -> Column:
+    return F.conv(h, 16, -10).try_cast("bigint")
+
+
+def xor_short(data: Column, ks: Column) -> Column:
+    """``data`` (under 16 bytes) XOR the first 16 bytes of ``ks``, as two 64-bit words."""
+    n = F.octet_length(data)
+    d = F.rpad(F.hex(data), 32, "0")
+    k = F.hex(ks)
+    words = [_hex64(_word(d.substr(_i(1 + 16 * i), _i(16))).bitwiseXOR(_word(k.substr(_i(1 + 16 * i), _i(16)))))
+             for i in range(2)]
+    return F.unhex(F.concat(*words).substr(_i(1), n * 2))
+
+
+def _xor_data(data: Column, ks: Column) -> Column:
+    """``data`` XOR the keystream ``ks`` (binary, at least as long)."""
+    n = F.octet_length(data)
+    return F.when(n < 16, xor_short(data, ks)).otherwise(F.unhex(xor_prefix(F.hex(data), F.hex(ks), n * 2)))
+
+
+def _tag(c: Column, p: Column) -> Column:
+    return F.when(F.octet_length(p) < 16, short_tag(c, p)).otherwise(F.unhex(s2v(c, F.hex(p))))
+
+
 def encrypt_columns(df: DataFrame, jobs: list[tuple[Column, str, Column]]) -> DataFrame:
     """Add one column per ``(plaintext, output name, constants)``: pseudonyms as URL-safe base64.
 
-    Work is staged as successive projections (tag, counters, keystream, XOR) so
-    that scalar subqueries never sit inside a higher-order function. Null
-    plaintext gives null.
+    Per row: the tag (one AES call for values under 16 bytes, which covers
+    identifiers, dates, postcodes and most names; a CMAC chain otherwise), then
+    one AES call for the whole CTR keystream. Work is staged as successive
+    projections, each intermediate a column, so no AES call is repeated and no
+    scalar subquery sits inside a higher-order function. Null gives null.
     """
     tmp = [f"__siv{i}" for i in range(len(jobs))]
-    df = df.withColumns({f"{t}_p": F.hex(F.encode(p, "UTF-8")) for (p, _, _), t in zip(jobs, tmp)})
-    df = df.withColumns({f"{t}_v": s2v(c, F.col(f"{t}_p")) for (_, _, c), t in zip(jobs, tmp)})
-    df = df.withColumns({f"{t}_n": counter_blocks(F.col(f"{t}_v"), F.length(f"{t}_p")) for t in tmp})
-    df = df.withColumns({f"{t}_k": keystream(c, F.col(f"{t}_n")) for (_, _, c), t in zip(jobs, tmp)})
-    out = {}
-    for (_, name, _), t in zip(jobs, tmp):
-        p, v, k = F.col(f"{t}_p"), F.col(f"{t}_v"), F.col(f"{t}_k")
-        out[name] = F.when(p.isNotNull(), to_urlsafe_b64(F.unhex(F.concat(v, xor_prefix(p, k, F.length(p))))))
-    df = df.withColumns(out)
-    return df.drop(*[f"{t}_{s}" for t in tmp for s in "pvnk"])
+    # Constants become columns once, so each is one subquery however often it is used.
+    df = df.withColumns({f"{t}_c": c for (_, _, c), t in zip(jobs, tmp)})
+    jobs = [(p, name, F.col(f"{t}_c")) for (p, name, _), t in zip(jobs, tmp)]
+    df = df.withColumns({f"{t}_b": F.encode(p, "UTF-8") for (p, _, _), t in zip(jobs, tmp)})
+    df = df.withColumns({f"{t}_v": _tag(c, F.col(f"{t}_b")) for (_, _, c), t in zip(jobs, tmp)})
+    df = df.withColumns({f"{t}_n": _counters(F.col(f"{t}_v"), F.octet_length(f"{t}_b")) for t in tmp})
+    df = df.withColumns({f"{t}_k": F.aes_encrypt(F.col(f"{t}_n"), c["k2"], F.lit("ECB"), F.lit("PKCS"))
+                         for (_, _, c), t in zip(jobs, tmp)})
+    df = df.withColumns({name: F.when(F.col(f"{t}_b").isNotNull(), to_urlsafe_b64(
+        F.concat(F.col(f"{t}_v"), _xor_data(F.col(f"{t}_b"), F.col(f"{t}_k")))))
+        for (_, name, _), t in zip(jobs, tmp)})
+    return df.drop(*[f"{t}_{s}" for t in tmp for s in "cbvnk"])
 
 
 def decrypt_column(df: DataFrame, pseudonym: Column, attempts: list[tuple[str, Column]],
@@ -191,19 +280,23 @@ def decrypt_column(df: DataFrame, pseudonym: Column, attempts: list[tuple[str, C
     """
     t = "__sivd"
     raw = from_urlsafe_b64(pseudonym)
-    df = df.withColumn(f"{t}_x", F.when(F.length(raw) >= 16, F.hex(raw)))
+    df = df.withColumn(f"{t}_x", F.when(F.octet_length(raw) >= 16, raw))
     x = F.col(f"{t}_x")
-    tag, body = x.substr(_i(1), _i(32)), x.substr(_i(33), _i(1 << 30))
-    df = df.withColumn(f"{t}_n", counter_blocks(tag, F.length(body)))
+    df = df.withColumns({f"{t}_v": x.substr(_i(1), _i(16)), f"{t}_c": x.substr(_i(17), _i(1 << 30))})
+    tag, body = F.col(f"{t}_v"), F.col(f"{t}_c")
+    df = df.withColumn(f"{t}_n", _counters(tag, F.octet_length(body)))
     tries = [f"{t}{i}" for i in range(len(attempts))]
-    df = df.withColumns({f"{n}_k": keystream(c, F.col(f"{t}_n")) for (_, c), n in zip(attempts, tries)})
-    df = df.withColumns({f"{n}_p": xor_prefix(body, F.col(f"{n}_k"), F.length(body)) for n in tries})
-    df = df.withColumns({f"{n}_ok": F.coalesce(s2v(c, F.col(f"{n}_p")) == tag, F.lit(False))
+    df = df.withColumns({f"{n}_c": c for (_, c), n in zip(attempts, tries)})
+    attempts = [(v, F.col(f"{n}_c")) for (v, _), n in zip(attempts, tries)]
+    df = df.withColumns({f"{n}_k": F.aes_encrypt(F.col(f"{t}_n"), c["k2"], F.lit("ECB"), F.lit("PKCS"))
+                         for (_, c), n in zip(attempts, tries)})
+    df = df.withColumns({f"{n}_p": _xor_data(body, F.col(f"{n}_k")) for n in tries})
+    df = df.withColumns({f"{n}_ok": F.coalesce(_tag(c, F.col(f"{n}_p")) == tag, F.lit(False))
                          for (_, c), n in zip(attempts, tries)})
     plain = F.coalesce(*[F.when(F.col(f"{n}_ok"), F.col(f"{n}_p")) for n in tries])
     which = F.coalesce(*[F.when(F.col(f"{n}_ok"), F.lit(v)) for (v, _), n in zip(attempts, tries)])
-    df = df.withColumns({plaintext: F.decode(F.unhex(plain), "UTF-8"), version: which})
-    return df.drop(f"{t}_x", f"{t}_n", *[f"{n}_{s}" for n in tries for s in ("k", "p", "ok")])
+    df = df.withColumns({plaintext: F.decode(plain, "UTF-8"), version: which})
+    return df.drop(f"{t}_x", f"{t}_v", f"{t}_c", f"{t}_n", *[f"{n}_{s}" for n in tries for s in ("c", "k", "p", "ok")])
 
 
 def to_urlsafe_b64(b: Column) -> Column:
