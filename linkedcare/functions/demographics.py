@@ -35,7 +35,12 @@ def title_case(c: Column) -> Column:
     Spark's ``initcap`` only splits on spaces.
     """
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cased = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
+    def title(run: Column) -> Column:
+        # A letter whose upper case is several letters (German sharp s) keeps only the first upper.
+        first = F.upper(F.substring(run, 1, 1))
+        return F.concat(F.substring(first, 1, 1), F.lower(F.substring(first, 2, 8)),
+                        F.lower(F.substring(run, 2, 1 << 30)))
+    cased = F.transform(runs, title)
     return F.array_join(cased, "")
 
 

@@ -1,0 +1,54 @@
+"""Per-batch snapshots: every micro-batch writes ``<root>/batch=<id>``, replacing any earlier attempt.
+
+A replayed batch (after a failure between writing and committing) rewrites the
+same folder, so output is idempotent by batch id. The state a batch starts
+from is the snapshot of the previous batch id, or the initial table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def snapshot_path(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id}"
+
+
+def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+
+
+def snapshot_ids(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids with a complete snapshot under ``root``."""
+    if not path_exists(spark, root):
+        return []
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def previous_snapshot(spark: SparkSession, root: str, batch_id: int | None, initial: DataFrame) -> DataFrame:
+    """Snapshot of the latest batch before ``batch_id`` (any batch when None), or ``initial``."""
+    ids = [i for i in snapshot_ids(spark, root) if batch_id is None or i < batch_id]
+    if not ids:
+        return initial
+    return spark.read.parquet(snapshot_path(root, ids[-1]))
+
+
+def all_snapshots(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Union of every batch's output (append-style outputs)."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root)
