@@ -158,5 +158,6 @@ def write_feed_files(lines: DataFrame, all_files: DataFrame, spec: FeedSpec, out
     ).select("feed_file", "h.line_no", "h.text")
     body = lines.select("feed_file", "line_no", _csv_line([F.col(c) for c in spec.cells]).alias("text"))
     out = heads.unionByName(body).withColumn("file", F.element_at(F.split("feed_file", "/"), -1))
-    (out.repartition("feed_file").sortWithinPartitions("feed_file", "line_no")
+    # Sorting by the partition column first satisfies the writer's own ordering, so line order survives.
+    (out.repartition("file").sortWithinPartitions("file", "line_no")
         .select("file", "text").write.mode("overwrite").partitionBy("file").text(out_dir))
