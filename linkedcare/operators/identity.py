@@ -205,3 +205,50 @@ def trace_backlog(index: DataFrame, status: DataFrame) -> DataFrame:
              .when(F.col("completed_at").isNull(), "submitted").otherwise("completed"))
     return (j.select(F.trunc("created_at", "month").alias("month"), state.alias("state"))
             .groupBy("month", "state").agg(F.count(F.lit(1)).alias("patients")))
+
+
+DEMOGRAPHICS = ("date_of_birth", "postcode", "given_name", "family_name", "sex")
+
+
+def trace_responses(index: DataFrame, status: DataFrame) -> DataFrame:
+    """Responses for completed traces: the identifier the trace confirmed, when one was found.
+
+    A traced patient with a valid identifier gets it confirmed; an identifier-less
+    patient resolves to the identifier of the single verified patient with the
+    same five demographics. ``traced_nhs_number`` is null when nothing was found.
+    """
+    done = status.where(F.col("completed_at").isNotNull()).select("patient_id", "completed_at")
+    pending = index.where(~F.col("verified")).join(done, "patient_id")
+    verified = index.where(F.col("verified"))
+    by_demo = (verified.where(F.col("nhs_number").isNotNull())
+               .groupBy(*DEMOGRAPHICS).agg(F.count(F.lit(1)).alias("_n"), F.min("nhs_number").alias("_found"))
+               .where(F.col("_n") == 1).drop("_n"))
+    j = pending.join(by_demo, list(DEMOGRAPHICS), "left")
+    traced = F.coalesce(clean_identifier(F.col("nhs_number")), F.col("_found"))
+    return j.select("patient_id", "completed_at", traced.alias("traced_nhs_number"))
+
+
+def apply_trace_results(index: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Promote, merge or reject unverified patients from trace responses.
+
+    Returns (actions ``patient_id, action, target_patient_id``, new index).
+    ``merge``: a verified patient already holds the traced identifier; the
+    unverified row is removed and its id remapped to the smallest such patient.
+    ``promote``: the identifier is confirmed and nobody verified holds it; the row
+    becomes verified with that identifier. ``reject``: the trace found nothing.
+    """
+    holders = (index.where(F.col("verified") & F.col("nhs_number").isNotNull())
+               .groupBy(F.col("nhs_number").alias("traced_nhs_number")).agg(F.min("patient_id").alias("_holder")))
+    r = responses.join(holders, "traced_nhs_number", "left")
+    action = (F.when(F.col("traced_nhs_number").isNull(), "reject")
+              .when(F.col("_holder").isNotNull(), "merge").otherwise("promote"))
+    actions = r.select("patient_id", action.alias("action"),
+                       F.when(action == "merge", F.col("_holder"))
+                       .when(action == "promote", F.col("patient_id")).alias("target_patient_id"),
+                       "traced_nhs_number")
+    merged = actions.where(F.col("action") == "merge").select("patient_id")
+    promoted = actions.where(F.col("action") == "promote").select("patient_id", F.col("traced_nhs_number").alias("_id"))
+    new_index = (index.join(merged, "patient_id", "left_anti").join(promoted, "patient_id", "left")
+                 .withColumns({"verified": F.col("verified") | F.col("_id").isNotNull(),
+                               "nhs_number": F.coalesce(F.col("_id"), F.col("nhs_number"))}).drop("_id"))
+    return actions.drop("traced_nhs_number"), new_index

@@ -28,6 +28,8 @@ RECIPIENT_SECRET = b"example-recipient-secret"  # HMAC key for per-recipient ids
 RECIPIENT_SYSTEMS = ["research", "audit"]
 ETHNIC_2001 = "urn:example:ethnic-category-2001"
 ETHNIC_2001_TO_2021 = "map/cat2001-to-grp2021"
+WITHHELD_CODE = "withheld"                     # replacement for special-category coded values
+WITHHELD_SYSTEM = "urn:linkedcare:withheld"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -270,6 +272,13 @@ def trace_backlog(spark, tables_dir):
     return identity.trace_backlog(_t(spark, tables_dir, "patient_index"), _t(spark, tables_dir, "trace_status"))
 
 
+def apply_trace_results(spark, tables_dir):
+    """Actions for unverified patients whose trace came back: promote, merge (with the id remap) or reject."""
+    index = _t(spark, tables_dir, "patient_index")
+    actions, _ = identity.apply_trace_results(index, identity.trace_responses(index, _t(spark, tables_dir, "trace_status")))
+    return actions
+
+
 # ---------------------------------------------------------------- terminology
 
 def code_ancestors(spark, tables_dir):
@@ -336,6 +345,19 @@ def rollup_hierarchy(spark, tables_dir):
     return terminology.rollup_hierarchy(coded, code_ancestors(spark, tables_dir))
 
 
+def replace_special_category(spark, tables_dir):
+    """Valid documents' coded fields with ethnicity (special-category data) withheld before they leave the layer."""
+    from linkedcare.sources.documents import document_fields
+
+    docs = document_fields(_parsed_documents(spark, tables_dir).where("valid"))
+    members = docs.where(F.col("ethnicity_code").isNotNull()).select(
+        F.col("ethnicity_code_system").alias("code_system"), F.col("ethnicity_code").alias("code"))
+    out = terminology.replace_special_category(docs, "ethnicity_code_system", "ethnicity_code", members,
+                                               WITHHELD_CODE, WITHHELD_SYSTEM)
+    return out.select("doc_id", "patient_id", "sex_code", "sex_code_system", "ethnicity_code",
+                      "ethnicity_code_system", "replaced")
+
+
 # ---------------------------------------------------------------- clinical
 
 def _refined(spark, tables_dir):

@@ -123,3 +123,24 @@ def test_ingest_outcomes_follow_event_order(spark):
     got = {r.event_id: r.outcome for r in intake.ingest_outcomes(ev, led).collect()}
     assert got == {1: "promoted", 2: "promoted", 3: "promoted", 4: "duplicate", 5: "skipped", 6: "rejected",
                    7: "duplicate"}
+
+
+def test_apply_trace_results_actions(spark):
+    index, _ = _frames(spark)
+    # Made-up extra unverified rows: a copy of Ann without identifier, an unknown person, a new identifier.
+    extra = spark.createDataFrame([
+        (20, None, "Ann", "Lee", "1980-01-05", "SW1A 1AA", "female", False),
+        (21, None, "Zed", "Nobody", "1999-09-09", "ZZ1 1ZZ", "male", False),
+        (22, "9434765919", "Ann", "Lee", "1980-01-05", "SW1A 1AA", "female", False),
+        (23, "0000000051", "New", "Person", "1970-01-01", "E1 1AA", "male", False),
+        (24, "0000000051", "Not", "Traced", "1970-01-01", "E1 1AA", "male", False)], index.schema)
+    index = index.unionByName(extra)
+    status = spark.createDataFrame([(p, dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1) if p != 24 else None)
+                                    for p in (5, 20, 21, 22, 23, 24)],
+                                   "patient_id long, submitted_at timestamp, completed_at timestamp")
+    actions, new_index = identity.apply_trace_results(index, identity.trace_responses(index, status))
+    got = {r.patient_id: (r.action, r.target_patient_id) for r in actions.collect()}
+    assert got == {5: ("reject", None), 20: ("merge", 1), 21: ("reject", None), 22: ("merge", 1),
+                   23: ("promote", 23)}
+    rows = {r.patient_id: r for r in new_index.collect()}
+    assert 20 not in rows and 22 not in rows and rows[23].verified and not rows[24].verified
