@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
+
 from pyspark.sql import DataFrame
 
+# Worker functions here need only pyarrow and the standard library; ship them by value so
+# executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _writer(root: str):
     def write(batches):
