@@ -7,11 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkedcare.functions.cells import let
-
-# English month abbreviations, in calendar order.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec")
 
 _DD_MON_YY = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
 _ISO_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
@@ -35,24 +30,16 @@ def parse_dd_mon_yy(c: Column, as_of=None) -> Column:
 
     Without ``as_of``, two-digit years follow the C library rule: 69-99 are 19xx,
     00-68 are 20xx. With ``as_of``, the century is the latest that puts the date
-    on or before ``as_of``.
+    on or before ``as_of``. Spark reads ``yy`` as 20yy; earlier centuries are a
+    1200-month shift, which keeps 29 February valid (both years are leap years).
     """
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-
-    def parse(s: Column) -> Column:
-        parts = F.split(s, "-")
-        day = F.get(parts, 0).try_cast("int")
-        month = F.array_position(months, F.lower(F.get(parts, 1)))
-        yy = F.get(parts, 2).try_cast("int")
-        month = F.when(month > 0, month)
-        if as_of is None:
-            year = F.when(yy >= 69, yy + 1900).otherwise(yy + 2000)
-            return _ymd(year, month, day)
-        later = _ymd(yy + 2000, month, day)
-        return let(later, lambda d: F.when(d <= _as_date(as_of), d).otherwise(_ymd(yy + 1900, month, day)))
-
     matched = F.coalesce(c.rlike(_DD_MON_YY), F.lit(False))
-    return F.when(matched, let(c, parse))
+    d = F.try_to_date(c, "d-MMM-yy")
+    if as_of is None:
+        shifted = F.when(F.year(d) >= 2069, F.add_months(d, -1200)).otherwise(d)
+    else:
+        shifted = F.when(d > _as_date(as_of), F.add_months(d, -1200)).otherwise(d)
+    return F.when(matched, shifted)
 
 
 def parse_iso_ymd(c: Column) -> Column:
