@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkedcare.operators import canonical, clinical, cohort, identity, intake, pseudonyms, quality, terminology
+from linkedcare.operators import canonical, clinical, cohort, identity, intake, linkage, pseudonyms, quality, terminology
 from linkedcare.sources.feeds import GP_FEED, SFT_FEED, complete_flag, with_null_tokens
 from linkedcare.sources.tables import read_table
 
@@ -254,6 +254,16 @@ def match_summary(spark, tables_dir):
     return identity.match_summary(match_patients(spark, tables_dir))
 
 
+# Probability at or above which a scored pair counts as a link.
+LINK_THRESHOLD = 0.9
+
+
+def match_probabilistic(spark, tables_dir):
+    """Every blocked request/verified-patient pair with its comparison levels, weight and link flag."""
+    return linkage.match_probabilistic(_t(spark, tables_dir, "match_requests"), _t(spark, tables_dir, "patient_index"),
+                                       AS_OF, LINK_THRESHOLD)
+
+
 def find_untraced(spark, tables_dir):
     """Unverified index patients with no trace submission."""
     out = identity.find_untraced(_t(spark, tables_dir, "patient_index"), _t(spark, tables_dir, "trace_status"))
