@@ -48,25 +48,10 @@ def _hex64(x: Column) -> Column:
     return F.lpad(F.hex(x), 16, "0")
 
 
-_XOR_KEY_HEX = "00" * 16  # public key: the XOR below is key-independent
-
-
-def xor16(a: Column, b: Column) -> Column:
-    """XOR of two 16-byte binary values, computed by AES itself.
-
-    CBC decryption returns ``D(c1) xor IV``. With ``c1 = E(a)`` and ``IV = b``
-    that is ``a xor b`` under any key. ``aes_encrypt(a, k, 'CBC', 'PKCS', 0)``
-    yields ``0 || E(a) || E(pad xor E(a))``, which is exactly ``c1`` plus a
-    block that decrypts to valid padding.
-    """
-    k = F.unhex(F.lit(_XOR_KEY_HEX))
-    chain = F.aes_encrypt(a, k, F.lit("CBC"), F.lit("PKCS"), F.unhex(F.lit(_ZERO_HEX))).substr(_i(17), _i(32))
-    return F.aes_decrypt(F.concat(b, chain), k, F.lit("CBC"), F.lit("PKCS"))
-
-
 def xor_block(a: Column, b: Column) -> Column:
-    """XOR of two 16-byte values given as 32 hex digits."""
-    return F.hex(xor16(F.unhex(a), F.unhex(b)))
+    """XOR of two 16-byte values given as 32 hex digits, as two 64-bit words (upper-case hex)."""
+    return F.concat(*[_hex64(_w64(a.substr(_i(1 + 16 * i), _i(16))).bitwiseXOR(_w64(b.substr(_i(1 + 16 * i), _i(16)))))
+                      for i in range(2)])
 
 
 def xor_prefix(a: Column, b: Column, n: Column) -> Column:
@@ -111,8 +96,8 @@ def cmac(key: Column, msg_hex: Column, k1s: Column, k2s: Column) -> Column:
     head_len = (blocks - 1) * 32
     head = msg_hex.substr(_i(1), head_len)
     last = msg_hex.substr(head_len + 1, _i(32))
-    last = F.when(complete, xor_block(last, k1s)).otherwise(
-        xor_block(F.rpad(F.concat(last, F.lit("80")), 32, "0"), k2s))
+    last = xor_block(F.when(complete, last).otherwise(F.rpad(F.concat(last, F.lit("80")), 32, "0")),
+                     F.when(complete, k1s).otherwise(k2s))
     mac_chain = F.aes_encrypt(F.unhex(F.concat(head, last)), key, F.lit("CBC"), F.lit("PKCS"), F.unhex(F.lit(_ZERO_HEX)))
     return F.hex(mac_chain.substr(blocks * 16 + 1, _i(16)))
 
@@ -156,21 +141,29 @@ class SivKey:
                    .select("k1", "k2", "k1s", "k2s", "d", xor_block(dbl(F.col("d")), k1s).alias("short"))
                    .first())
             values = row.asDict()
+            short = bytes.fromhex(values["short"])
+            words = [int.from_bytes(short[i:i + 8], "big", signed=True) for i in (0, 8)]
             schema = ("c struct<k1: binary, k2: binary, k1s: string, k2s: string, d: string, short: string, "
-                      "short_bin: binary>")
+                      "short_bin: binary, short_w0: bigint, short_w1: bigint>")
             held = self._spark.createDataFrame(
                 [((values["k1"], values["k2"], values["k1s"], values["k2s"], values["d"], values["short"],
-                   bytearray(bytes.fromhex(values["short"]))),)], schema)
+                   bytearray(short), *words),)], schema)
             self._by_ad[ad] = held.scalar()
         return self._by_ad[ad]
 
 
+def long_tag(c: Column, p_hex: Column) -> Column:
+    """S2V tag (hex) of a hex plaintext of 16 bytes or more: ``CMAC(P xorend D)``."""
+    n = F.length(p_hex)
+    xored_end = F.concat(p_hex.substr(_i(1), n - 32), xor_block(p_hex.substr(n - 31, _i(32)), c["d"]))
+    return cmac(c["k1"], xored_end, c["k1s"], c["k2s"])
+
+
 def s2v(c: Column, p_hex: Column) -> Column:
     """Synthetic IV (tag) of a hex plaintext under constants ``c``."""
     n = F.length(p_hex)
     short = aes_block(c["k1"], xor_block(F.rpad(F.concat(p_hex, F.lit("80")), 32, "0"), c["short"]))
-    xored_end = F.concat(p_hex.substr(_i(1), n - 32), xor_block(p_hex.substr(n - 31, _i(32)), c["d"]))
-    return F.when(n < 32, short).otherwise(cmac(c["k1"], xored_end, c["k1s"], c["k2s"]))
+    return F.when(n < 32, short).otherwise(long_tag(c, p_hex))
 
 
 def counter_blocks(tag_hex: Column, n: Column) -> Column:
@@ -247,28 +240,81 @@ def _tag(c: Column, p: Column) -> Column:
     return F.when(F.octet_length(p) < 16, short_tag(c, p)).otherwise(F.unhex(s2v(c, F.hex(p))))
 
 
+def _xor_hex(d: Column, k: Column, n: Column) -> Column:
+    """The first ``n`` bytes of ``d`` XOR ``k`` (both hex, ``k`` at least as long), as binary.
+
+    Up to 16 bytes are two unrolled 64-bit words; longer values go word by word.
+    Inputs should be plain columns: each is used several times.
+    """
+    d_p, k_p = F.rpad(d, 32, "0"), F.rpad(k, 32, "0")
+    short = F.concat(*[_hex64(_word(d_p.substr(_i(1 + 16 * i), _i(16))).bitwiseXOR(
+        _word(k_p.substr(_i(1 + 16 * i), _i(16))))) for i in range(2)])
+    return F.unhex(F.when(n <= 16, short.substr(_i(1), n * 2)).otherwise(xor_prefix(d, k, n * 2)))
+
+
 def encrypt_columns(df: DataFrame, jobs: list[tuple[Column, str, Column]]) -> DataFrame:
     """Add one column per ``(plaintext, output name, constants)``: pseudonyms as URL-safe base64.
 
-    Per row: the tag (one AES call for values under 16 bytes, which covers
-    identifiers, dates, postcodes and most names; a CMAC chain otherwise), then
-    one AES call for the whole CTR keystream. Work is staged as successive
-    projections, each intermediate a column, so no AES call is repeated and no
+    All jobs use one key (their constants differ only in the associated data).
+    Each AES call in Spark sets up a new cipher, and that set-up, not the block
+    work, is the cost, so one row's blocks share calls, which ECB allows because
+    it encrypts each block on its own:
+
+    * one call encrypts the S2V input block of every value under 16 bytes
+      (identifiers, dates, postcodes, most names); a longer value adds its own
+      CMAC chain;
+    * one call encrypts the CTR counter blocks of every value, each value's
+      keystream being its slice of the output.
+
+    So a row costs two AES calls however many columns it has. Every
+    intermediate (hex text, CMAC input, tag, counters, keystream slice) is its
+    own column in a projection of its own, so the generated code reads it once
+    and stays linear in the number of columns; no AES call is repeated and no
     scalar subquery sits inside a higher-order function. Null gives null.
     """
     tmp = [f"__siv{i}" for i in range(len(jobs))]
+
+    def col(t: str, part: str) -> Column:
+        return F.col(f"{t}_{part}")
+
     # Constants become columns once, so each is one subquery however often it is used.
     df = df.withColumns({f"{t}_c": c for (_, _, c), t in zip(jobs, tmp)})
-    jobs = [(p, name, F.col(f"{t}_c")) for (p, name, _), t in zip(jobs, tmp)]
-    df = df.withColumns({f"{t}_b": F.encode(p, "UTF-8") for (p, _, _), t in zip(jobs, tmp)})
-    df = df.withColumns({f"{t}_v": _tag(c, F.col(f"{t}_b")) for (_, _, c), t in zip(jobs, tmp)})
-    df = df.withColumns({f"{t}_n": _counters(F.col(f"{t}_v"), F.octet_length(f"{t}_b")) for t in tmp})
-    df = df.withColumns({f"{t}_k": F.aes_encrypt(F.col(f"{t}_n"), c["k2"], F.lit("ECB"), F.lit("PKCS"))
-                         for (_, _, c), t in zip(jobs, tmp)})
-    df = df.withColumns({name: F.when(F.col(f"{t}_b").isNotNull(), to_urlsafe_b64(
-        F.concat(F.col(f"{t}_v"), _xor_data(F.col(f"{t}_b"), F.col(f"{t}_k")))))
+    k1 = col(tmp[0], "c")["k1"]
+    df = df.withColumns({"__siv_k2": col(tmp[0], "c")["k2"],
+                         **{f"{t}_b": F.encode(p, "UTF-8") for (p, _, _), t in zip(jobs, tmp)}})
+    df = df.withColumns({f"{t}_{s}": e for t in tmp for s, e in
+                         (("h", F.hex(col(t, "b"))), ("n", F.octet_length(col(t, "b"))))})
+    df = df.withColumns({f"{t}_s": F.coalesce(col(t, "n") < 16, F.lit(False)) for t in tmp})
+    # Values under 16 bytes: one ECB call over every padded block XOR its label constant.
+    df = df.withColumns({f"{t}_p": F.when(col(t, "s"), F.rpad(F.concat(col(t, "h"), F.lit("80")), 32, "0"))
+                         for t in tmp})
+    blocks = [F.coalesce(F.concat(*[_hex64(_w64(col(t, "p").substr(_i(1 + 16 * i), _i(16))).bitwiseXOR(
+        col(t, "c")[f"short_w{i}"])) for i in range(2)]), F.lit(_ZERO_HEX)) for t in tmp]
+    df = df.withColumn("__siv_tags", F.aes_encrypt(F.unhex(F.concat(*blocks)), k1, F.lit("ECB"), F.lit("PKCS")))
+    df = df.drop(*[f"{t}_p" for t in tmp])
+    # Longer values: CMAC of the plaintext with its last block XOR the label constant.
+    n2 = {t: col(t, "n") * 2 for t in tmp}
+    df = df.withColumns({f"{t}_x": F.when(~col(t, "s") & col(t, "b").isNotNull(), F.concat(
+        col(t, "h").substr(_i(1), n2[t] - 32), xor_block(col(t, "h").substr(n2[t] - 31, _i(32)), col(t, "c")["d"])))
+        for t in tmp})
+    tags = F.col("__siv_tags")
+    df = df.withColumns({f"{t}_v": F.when(col(t, "s"), tags.substr(_i(16 * j + 1), _i(16))).when(
+        col(t, "x").isNotNull(), F.unhex(cmac(k1, col(t, "x"), col(t, "c")["k1s"], col(t, "c")["k2s"])))
+        for j, t in enumerate(tmp)})
+    df = df.drop("__siv_tags", *[f"{t}_{s}" for t in tmp for s in "csx"])
+    df = df.withColumns({f"{t}_k": F.coalesce(_counters(col(t, "v"), col(t, "n")), F.lit(bytearray()))
+                         for t in tmp})
+    df = df.withColumn("__siv_ks", F.aes_encrypt(F.concat(*[col(t, "k") for t in tmp]), F.col("__siv_k2"),
+                                                 F.lit("ECB"), F.lit("PKCS")))
+    ks, offset, slices = F.col("__siv_ks"), F.lit(0), {}
+    for t in tmp:
+        slices[f"{t}_ks"] = F.hex(ks.substr(offset + 1, F.octet_length(col(t, "k"))))
+        offset = offset + F.octet_length(col(t, "k"))
+    df = df.withColumns(slices).drop("__siv_ks", "__siv_k2", *[f"{t}_k" for t in tmp])
+    df = df.withColumns({name: F.when(col(t, "b").isNotNull(), to_urlsafe_b64(
+        F.concat(col(t, "v"), _xor_hex(col(t, "h"), col(t, "ks"), col(t, "n")))))
         for (_, name, _), t in zip(jobs, tmp)})
-    return df.drop(*[f"{t}_{s}" for t in tmp for s in "cbvnk"])
+    return df.drop(*[f"{t}_{s}" for t in tmp for s in ("b", "h", "n", "v", "ks")])
 
 
 def decrypt_column(df: DataFrame, pseudonym: Column, attempts: list[tuple[str, Column]],

@@ -19,6 +19,20 @@ from linkedcare.operators.quality import first_error
 from linkedcare.sources.feeds import FeedSpec
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session runs tasks at once.
+
+    Encryption costs far more per row than moving the row, so an input with
+    fewer partitions than task slots (one large Parquet row group, a small
+    upstream shuffle) is spread round-robin first; an input already wide enough,
+    as at scale, is left as it is and costs no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 class Pseudonymiser:
     """A key ring: versions to AES-SIV keys, and the version new pseudonyms use."""
 
@@ -47,7 +61,7 @@ class Pseudonymiser:
         """
         sources = sources or {}
         jobs = [(sources.get(c, F.col(c)), c, self.constants(label, version)) for c, label in columns.items()]
-        return siv.encrypt_columns(df, jobs)
+        return siv.encrypt_columns(spread_for_cpu(df), jobs)
 
     def reidentify(self, df: DataFrame, column: str, label: str, plaintext: str = "plaintext",
                    version: str = "key_version") -> DataFrame:
