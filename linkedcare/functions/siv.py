@@ -240,6 +240,19 @@ def _tag(c: Column, p: Column) -> Column:
     return F.when(F.octet_length(p) < 16, short_tag(c, p)).otherwise(F.unhex(s2v(c, F.hex(p))))
 
 
+def _bound(fn, *args: Column) -> Column:
+    """``fn`` applied to ``args`` bound as lambda variables: each is read once, and the
+    body is evaluated by its own expression tree rather than inlined in generated code."""
+    names = [f"a{i}" for i in range(len(args))]
+    packed = F.array(F.struct(*[a.alias(n) for a, n in zip(args, names)]))
+    return F.get(F.transform(packed, lambda r: fn(*[r[n] for n in names])), 0)
+
+
+def _long_tag(h: Column, c: Column) -> Column:
+    """S2V tag (binary) of a hex plaintext of 16 bytes or more under constants ``c``."""
+    return F.unhex(long_tag(c, h))
+
+
 def _xor_hex(d: Column, k: Column, n: Column) -> Column:
     """The first ``n`` bytes of ``d`` XOR ``k`` (both hex, ``k`` at least as long), as binary.
 
@@ -292,16 +305,13 @@ def encrypt_columns(df: DataFrame, jobs: list[tuple[Column, str, Column]]) -> Da
         col(t, "c")[f"short_w{i}"])) for i in range(2)]), F.lit(_ZERO_HEX)) for t in tmp]
     df = df.withColumn("__siv_tags", F.aes_encrypt(F.unhex(F.concat(*blocks)), k1, F.lit("ECB"), F.lit("PKCS")))
     df = df.drop(*[f"{t}_p" for t in tmp])
-    # Longer values: CMAC of the plaintext with its last block XOR the label constant.
-    n2 = {t: col(t, "n") * 2 for t in tmp}
-    df = df.withColumns({f"{t}_x": F.when(~col(t, "s") & col(t, "b").isNotNull(), F.concat(
-        col(t, "h").substr(_i(1), n2[t] - 32), xor_block(col(t, "h").substr(n2[t] - 31, _i(32)), col(t, "c")["d"])))
-        for t in tmp})
-    tags = F.col("__siv_tags")
-    df = df.withColumns({f"{t}_v": F.when(col(t, "s"), tags.substr(_i(16 * j + 1), _i(16))).when(
-        col(t, "x").isNotNull(), F.unhex(cmac(k1, col(t, "x"), col(t, "c")["k1s"], col(t, "c")["k2s"])))
+    # Longer values (rare: long names, free text): CMAC of the plaintext with its
+    # last block XOR the label constant, evaluated as a lambda so this branch adds
+    # little to the generated code of the common short path.
+    df = df.withColumns({f"{t}_v": F.when(col(t, "s"), F.col("__siv_tags").substr(_i(16 * j + 1), _i(16))).when(
+        col(t, "b").isNotNull(), _bound(_long_tag, col(t, "h"), col(t, "c")))
         for j, t in enumerate(tmp)})
-    df = df.drop("__siv_tags", *[f"{t}_{s}" for t in tmp for s in "csx"])
+    df = df.drop("__siv_tags", *[f"{t}_{s}" for t in tmp for s in "cs"])
     df = df.withColumns({f"{t}_k": F.coalesce(_counters(col(t, "v"), col(t, "n")), F.lit(bytearray()))
                          for t in tmp})
     df = df.withColumn("__siv_ks", F.aes_encrypt(F.concat(*[col(t, "k") for t in tmp]), F.col("__siv_k2"),
