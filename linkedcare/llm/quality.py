@@ -107,7 +107,7 @@ def fit_scorer(rows: np.ndarray, bad: np.ndarray, rounds: int = 150, rate: float
     importance = np.where(bad > 0.5, 0.5 / share, 0.5 / (1 - share))
     weights = np.zeros(rows.shape[1], np.float32)
     for _ in range(rounds if len(rows) else 0):
-        wrong = (1 / (1 + np.exp(-rows @ weights)) - bad) * importance
+        wrong = ((1 / (1 + np.exp(-rows @ weights)) - bad) * importance).astype(np.float32)
         weights -= rate * (rows.T @ wrong / len(rows) + 1e-5 * weights)
     return weights
 
