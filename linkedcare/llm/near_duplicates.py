@@ -22,8 +22,8 @@ CHUNKS, SYMBOLS, BITS = 12, 5, 12
 DISTANCE = 2 * CHUNKS - 1
 #: Most members of one key that one task compares with as many others.
 BLOCK = 2048
-#: Bits of the finer sketch. Two sets of similarity 0.8 differ in 205 of them on average, in over 262 with p = 0.00002.
-SKETCH_BITS, SKETCH_DISTANCE = 2048, 262
+#: Bits of the finer sketch. Two sets of similarity 0.8 differ in 410 of them on average, in over 489 with p = 0.00002.
+SKETCH_BITS, SKETCH_DISTANCE = 4096, 489
 SYMBOL_MASK = (1 << BITS) - 1
 #: Per symbol the highest bit, and all others: tells in one addition which symbols are not zero.
 HIGH = sum(1 << BITS * k + BITS - 1 for k in range(SYMBOLS))
@@ -180,7 +180,7 @@ def _meetings(entries: DataFrame, least_percent: int) -> DataFrame:
 
 
 def _sketches(hashes: np.ndarray, begins: np.ndarray) -> list:
-    """For each set one bit of the smallest value of each of 2048 hash functions, as longs."""
+    """For each set one bit of the smallest value of each of 4096 hash functions, as longs."""
     seeds = np.random.default_rng(23).integers(1, 1 << 62, SKETCH_BITS, np.uint64) * np.uint64(2) + np.uint64(1)
     out = []
     for start, end in zip(begins[:-1], begins[1:]):
