@@ -18,9 +18,9 @@ MEASUREMENTS = (("height_cm", "height_unit", "height_observation_time", "cm"),
 
 
 def measurement_ok(value: str, unit: str, date: str, expected_unit: str) -> Column:
-    """An absent value passes. Otherwise: a plain decimal below 1000, the exact unit and a parsable date."""
+    """A missing value (null once null tokens are removed) passes. Otherwise: a plain decimal below 1000, the exact unit and a parsable date."""
     v = F.col(value)
-    empty = ~is_present(v)
+    empty = v.isNull()
     number = F.coalesce(v.rlike(PLAIN_DECIMAL), F.lit(False))
     below = v.try_cast("decimal(38,10)") < 1000
     ok = number & F.coalesce(below, F.lit(False)) & F.coalesce(F.col(unit) == expected_unit, F.lit(False)) \

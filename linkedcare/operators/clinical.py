@@ -94,8 +94,9 @@ def latest_per_patient(docs_valid: DataFrame) -> DataFrame:
 
 
 def _measure(c: Column) -> Column:
-    rounded = F.round(c.cast("decimal(38,10)"), 2)
-    return F.when(rounded < 1000, rounded).cast("decimal(5,2)")
+    """The value to 2 places; null when it is 1000 or more, or has no such form at all."""
+    rounded = F.round(c.try_cast("decimal(38,10)"), 2)
+    return F.when(rounded < 1000, rounded).try_cast("decimal(5,2)")
 
 
 def refine(pivoted_latest: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def normal_cdf(z: Column, terms: int = 200) -> Column:
         lambda a, n: F.struct((a["t"] * z * z / (n * 2 + 1)).alias("t"), (a["s"] + a["t"] * z * z / (n * 2 + 1)).alias("s")),
         lambda a: a["s"])
     series = 0.5 + F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * acc
-    return F.when(z > 9, F.lit(1.0)).when(z < -9, F.lit(0.0)).otherwise(F.least(F.greatest(series, F.lit(0.0)), F.lit(1.0)))
+    return F.when(z.isNull(), F.lit(None)).when(z > 9, F.lit(1.0)).when(z < -9, F.lit(0.0)).otherwise(F.least(F.greatest(series, F.lit(0.0)), F.lit(1.0)))
 
 
 def formula_lms(sex_code: Column, age: Column) -> tuple[Column, Column, Column]:

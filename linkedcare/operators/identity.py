@@ -207,25 +207,16 @@ def trace_backlog(index: DataFrame, status: DataFrame) -> DataFrame:
             .groupBy("month", "state").agg(F.count(F.lit(1)).alias("patients")))
 
 
-DEMOGRAPHICS = ("date_of_birth", "postcode", "given_name", "family_name", "sex")
+def trace_answers(index: DataFrame, status: DataFrame, responses: DataFrame) -> DataFrame:
+    """The last answer for each unverified patient whose trace was submitted.
 
-
-def trace_responses(index: DataFrame, status: DataFrame) -> DataFrame:
-    """Responses for completed traces: the identifier the trace confirmed, when one was found.
-
-    A traced patient with a valid identifier gets it confirmed; an identifier-less
-    patient resolves to the identifier of the single verified patient with the
-    same five demographics. ``traced_nhs_number`` is null when nothing was found.
+    ``traced_nhs_number`` is null unless that answer found a valid identifier.
     """
-    done = status.where(F.col("completed_at").isNotNull()).select("patient_id", "completed_at")
-    pending = index.where(~F.col("verified")).join(done, "patient_id")
-    verified = index.where(F.col("verified"))
-    by_demo = (verified.where(F.col("nhs_number").isNotNull())
-               .groupBy(*DEMOGRAPHICS).agg(F.count(F.lit(1)).alias("_n"), F.min("nhs_number").alias("_found"))
-               .where(F.col("_n") == 1).drop("_n"))
-    j = pending.join(by_demo, list(DEMOGRAPHICS), "left")
-    traced = F.coalesce(clean_identifier(F.col("nhs_number")), F.col("_found"))
-    return j.select("patient_id", "completed_at", traced.alias("traced_nhs_number"))
+    asked = index.where(~F.col("verified")).join(status, "patient_id", "left_semi").select("patient_id")
+    last = responses.groupBy("patient_id").agg(F.max_by(
+        F.struct("result", "nhs_number"), F.struct("responded_at", "response_id")).alias("answer"))
+    found = F.when(F.col("answer.result") == "found", clean_identifier(F.col("answer.nhs_number")))
+    return last.join(asked, "patient_id").select("patient_id", found.alias("traced_nhs_number"))
 
 
 def apply_trace_results(index: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -235,13 +226,18 @@ def apply_trace_results(index: DataFrame, responses: DataFrame) -> tuple[DataFra
     ``merge``: a verified patient already holds the traced identifier; the
     unverified row is removed and its id remapped to the smallest such patient.
     ``promote``: the identifier is confirmed and nobody verified holds it; the row
-    becomes verified with that identifier. ``reject``: the trace found nothing.
+    becomes verified with that identifier. Of several such rows with one identifier
+    the smallest id is promoted and the others merge into it. ``reject``: the trace
+    found nothing.
     """
     holders = (index.where(F.col("verified") & F.col("nhs_number").isNotNull())
                .groupBy(F.col("nhs_number").alias("traced_nhs_number")).agg(F.min("patient_id").alias("_holder")))
-    r = responses.join(holders, "traced_nhs_number", "left")
+    first = (responses.where(F.col("traced_nhs_number").isNotNull()).groupBy("traced_nhs_number")
+             .agg(F.min("patient_id").alias("_first")))
+    r = (responses.join(holders, "traced_nhs_number", "left").join(first, "traced_nhs_number", "left")
+         .withColumn("_holder", F.coalesce("_holder", "_first")))
     action = (F.when(F.col("traced_nhs_number").isNull(), "reject")
-              .when(F.col("_holder").isNotNull(), "merge").otherwise("promote"))
+              .when(F.col("_holder") != F.col("patient_id"), "merge").otherwise("promote"))
     actions = r.select("patient_id", action.alias("action"),
                        F.when(action == "merge", F.col("_holder"))
                        .when(action == "promote", F.col("patient_id")).alias("target_patient_id"),

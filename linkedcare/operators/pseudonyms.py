@@ -20,17 +20,15 @@ from linkedcare.sources.feeds import FeedSpec
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the session runs tasks at once.
+    """``df`` over as many partitions as the session runs tasks at once.
 
-    Encryption costs far more per row than moving the row, so an input with
-    fewer partitions than task slots (one large Parquet row group, a small
-    upstream shuffle) is spread round-robin first; an input already wide enough,
-    as at scale, is left as it is and costs no shuffle.
+    Encryption costs far more per row than moving the row, so rows are dealt
+    out evenly first, whatever their partitions were (one large Parquet row
+    group, a small upstream shuffle). Nothing runs before the result is used.
     """
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 class Pseudonymiser:

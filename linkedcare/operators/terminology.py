@@ -111,19 +111,15 @@ def rollup_hierarchy(coded: DataFrame, closure: DataFrame) -> DataFrame:
                  .cast("bigint").alias("own_records")))
 
 
-def replace_special_category(df: DataFrame, system_col: str, code_col: str, members: DataFrame,
-                             replacement_code: str, replacement_system: str) -> DataFrame:
-    """Replace codes that belong to a sensitive value set before data leave the layer.
+def replace_special_category(df: DataFrame, system_col: str, code_col: str, replacement_code: str,
+                             replacement_system: str) -> DataFrame:
+    """Withhold a coded field of a special category before data leave the layer.
 
-    ``members`` is an expanded value set (``code_system, code``); matching
-    (system, code) pairs are replaced by the given code and system, and a
-    ``replaced`` flag records it.
+    Every code in the field is replaced, also one that no value set lists or
+    that names no system, since either would tell as much. ``replaced`` says
+    whether the field held anything.
     """
-    m = members.select(F.col("code_system").alias("_s"), F.col("code").alias("_c"), F.lit(True).alias("_hit")).distinct()
-    j = df.join(m, (F.col(system_col) == F.col("_s")) & (F.col(code_col) == F.col("_c")), "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
-    return j.withColumns({
-        code_col: F.when(hit, F.lit(replacement_code)).otherwise(F.col(code_col)),
-        system_col: F.when(hit, F.lit(replacement_system)).otherwise(F.col(system_col)),
-        "replaced": hit,
-    }).drop("_s", "_c", "_hit")
+    held = F.col(code_col).isNotNull() | F.col(system_col).isNotNull()
+    return df.withColumn("replaced", held).withColumns({
+        code_col: F.when(F.col("replaced"), F.lit(replacement_code)),
+        system_col: F.when(F.col("replaced"), F.lit(replacement_system))})

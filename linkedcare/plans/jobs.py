@@ -285,7 +285,8 @@ def trace_backlog(spark, tables_dir):
 def apply_trace_results(spark, tables_dir):
     """Actions for unverified patients whose trace came back: promote, merge (with the id remap) or reject."""
     index = _t(spark, tables_dir, "patient_index")
-    actions, _ = identity.apply_trace_results(index, identity.trace_responses(index, _t(spark, tables_dir, "trace_status")))
+    answers = identity.trace_answers(index, _t(spark, tables_dir, "trace_status"), _t(spark, tables_dir, "trace_responses"))
+    actions, _ = identity.apply_trace_results(index, answers)
     return actions
 
 
@@ -360,10 +361,7 @@ def replace_special_category(spark, tables_dir):
     from linkedcare.sources.documents import document_fields
 
     docs = document_fields(_parsed_documents(spark, tables_dir).where("valid"))
-    members = docs.where(F.col("ethnicity_code").isNotNull()).select(
-        F.col("ethnicity_code_system").alias("code_system"), F.col("ethnicity_code").alias("code"))
-    out = terminology.replace_special_category(docs, "ethnicity_code_system", "ethnicity_code", members,
-                                               WITHHELD_CODE, WITHHELD_SYSTEM)
+    out = terminology.replace_special_category(docs, "ethnicity_code_system", "ethnicity_code", WITHHELD_CODE, WITHHELD_SYSTEM)
     return out.select("doc_id", "patient_id", "sex_code", "sex_code_system", "ethnicity_code",
                       "ethnicity_code_system", "replaced")
 

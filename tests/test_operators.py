@@ -133,14 +133,46 @@ def test_apply_trace_results_actions(spark):
         (21, None, "Zed", "Nobody", "1999-09-09", "ZZ1 1ZZ", "male", False),
         (22, "9434765919", "Ann", "Lee", "1980-01-05", "SW1A 1AA", "female", False),
         (23, "0000000051", "New", "Person", "1970-01-01", "E1 1AA", "male", False),
-        (24, "0000000051", "Not", "Traced", "1970-01-01", "E1 1AA", "male", False)], index.schema)
+        (24, "0000000051", "Not", "Traced", "1970-01-01", "E1 1AA", "male", False),
+        (25, None, "New", "Person", "1970-01-01", "E1 1AA", "male", False)], index.schema)
     index = index.unionByName(extra)
     status = spark.createDataFrame([(p, dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1) if p != 24 else None)
-                                    for p in (5, 20, 21, 22, 23, 24)],
+                                    for p in (5, 20, 21, 22, 23, 24, 25)],
                                    "patient_id long, submitted_at timestamp, completed_at timestamp")
-    actions, new_index = identity.apply_trace_results(index, identity.trace_responses(index, status))
+    # Made-up answers; the first one for 23 is overtaken, 24 and 25 are traced to the identifier that 23 gets.
+    day = lambda n: dt.datetime(2025, 2, n)
+    answers = spark.createDataFrame([
+        (1, 5, day(1), "not_found", None), (2, 20, day(1), "found", "943 476 5919"), (3, 21, day(1), "ambiguous", None),
+        (4, 22, day(1), "found", "9434765919"), (5, 23, day(1), "not_found", None), (6, 23, day(2), "found", "0000000051"),
+        (7, 25, day(1), "found", "0000000051")],
+        "response_id long, patient_id long, responded_at timestamp, result string, nhs_number string")
+    actions, new_index = identity.apply_trace_results(index, identity.trace_answers(index, status, answers))
     got = {r.patient_id: (r.action, r.target_patient_id) for r in actions.collect()}
     assert got == {5: ("reject", None), 20: ("merge", 1), 21: ("reject", None), 22: ("merge", 1),
-                   23: ("promote", 23)}
+                   23: ("promote", 23), 25: ("merge", 23)}
     rows = {r.patient_id: r for r in new_index.collect()}
     assert 20 not in rows and 22 not in rows and rows[23].verified and not rows[24].verified
+
+
+def test_child_centile_is_null_for_other_sexes(spark):
+    from linkedcare.operators import clinical
+
+    rows = spark.createDataFrame([(1, 1.0), (2, None), (3, -12.0), (4, 0.0)], "id int, z double")
+    got = {r.id: r.p for r in rows.select("id", clinical.normal_cdf(F.col("z")).alias("p")).collect()}
+    assert got[2] is None and got[3] == 0.0 and abs(got[4] - 0.5) < 1e-12 and abs(got[1] - 0.8413447460685429) < 1e-12
+
+
+def test_extreme_measurements_are_left_out(spark):
+    from linkedcare.operators import clinical
+
+    rows = spark.createDataFrame([(1, 1e30), (2, -1000.0), (3, 999.994), (4, 1000.0), (5, None)], "id int, v double")
+    got = {r.id: r.m for r in rows.select("id", clinical._measure(F.col("v")).alias("m")).collect()}
+    assert {k: None if v is None else float(v) for k, v in got.items()} == {1: None, 2: None, 3: 999.99, 4: None, 5: None}
+
+
+def test_special_category_codes_without_a_system_are_withheld(spark):
+    from linkedcare.operators import terminology
+
+    rows = spark.createDataFrame([(1, "s", "a"), (2, None, "a"), (3, None, None)], "id int, system string, code string")
+    got = {r.id: (r.system, r.code, r.replaced) for r in terminology.replace_special_category(rows, "system", "code", "X", "urn:x").collect()}
+    assert got == {1: ("urn:x", "X", True), 2: ("urn:x", "X", True), 3: (None, None, False)}
