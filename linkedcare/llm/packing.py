@@ -8,6 +8,7 @@ chosen from these counts, and every piece then finds its place from its rank amo
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 
 import numpy as np
@@ -25,7 +26,8 @@ RANK_BITS = 48
 
 
 def _ids(encoding) -> bytes:
-    return np.array(encoding.ids, "<u4").tobytes()
+    ids = encoding.ids
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_col: str = "doc_id",

@@ -1,21 +1,25 @@
 """Token ids of whole texts, found by encoding overlapping chunks and splicing them where both agree.
 
 A byte-level BPE tokenizer never joins characters across the place where white space follows a
-non-space character, and what it does after such a place depends only on the text from there on. Such a
-place is therefore a proven boundary once the character behind it has been seen. The text between two
-boundaries is a *piece*; pieces repeat a lot, so each task keeps the encodings of those it has met.
+non-space character, or where a sign follows a letter, and what it does after such a place depends only on
+the text from there on. Such a place is therefore a proven boundary once the character behind it has been
+seen. The text between two boundaries is a *piece*; pieces repeat a lot, so each task keeps the encodings of
+those it has met.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 #: White space as tokenizers see it; Python's ``\s`` also holds four separators that they take for symbols.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+#: A word of Latin letters ends before any other ASCII sign but an apostrophe or digit; else up to white space.
+PIECE = re.compile(rf"{SPACE}*+[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u017f]++(?=[!-&(-/:-@\[-`{{-~]|{SPACE}|\Z)|{SPACE}*+{SOLID}+|{SPACE}+")
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-PIECES_KEPT = 600_000
+PIECES_KEPT = 900_000
 
 
 def split_pieces(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> list[str]:
@@ -77,7 +81,7 @@ class PieceEncoder:
         split = [split_pieces(t) if t else [] for t in texts]
         if len(self.seen) > PIECES_KEPT:
             self.seen.clear()
-        new = list({p for pieces in split for p in pieces if p not in self.seen})
+        new = list(set(chain.from_iterable(split)) - self.seen.keys())
         for k in range(0, len(new), 4096):
             part = new[k: k + 4096]
             codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
