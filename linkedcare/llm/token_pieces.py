@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from itertools import chain, filterfalse
 
 #: White space as tokenizers see it; Python's ``\s`` also holds four separators that they take for symbols.
 SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -81,7 +81,7 @@ class PieceEncoder:
         split = [split_pieces(t) if t else [] for t in texts]
         if len(self.seen) > PIECES_KEPT:
             self.seen.clear()
-        new = list(set(chain.from_iterable(split)) - self.seen.keys())
+        new = list(set(filterfalse(self.seen.__contains__, chain.from_iterable(split))))
         for k in range(0, len(new), 4096):
             part = new[k: k + 4096]
             codes = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
