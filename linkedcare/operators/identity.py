@@ -87,19 +87,24 @@ def match_exact(requests: DataFrame, index: DataFrame, as_of, key: str = "reques
 def assign_new_ids(rows: DataFrame, order: str, start_after: Column, bucket_size: int = 1 << 20) -> DataFrame:
     """Add ``new_id``: consecutive ids after ``start_after``, in ``order`` (a unique long column).
 
-    No single-partition window over the data: rows are bucketed by ``order``;
-    a small per-bucket count table gives each bucket its offset, and rows are
-    numbered within their bucket (at most ``bucket_size`` values of ``order``).
+    Rows are bucketed by ``order``, and buckets by their number, ``bucket_size`` to a group. Rows are
+    numbered within their bucket, and counts are summed up within a group and over all groups. So also
+    with sparse or hashed ids no task has to sort all rows.
     """
-    b = rows.withColumn("_bucket", F.floor(F.col(order) / bucket_size))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-    w = Window.partitionBy("_bucket").orderBy(order)
-    numbered = b.join(offsets.select("_bucket", "_offset"), "_bucket").withColumn("_rn", F.row_number().over(w))
-    return numbered.withColumn(
-        "new_id", (start_after + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rn")).cast("bigint")
-    ).drop("_bucket", "_offset", "_rn")
+    b = rows.withColumn("_bucket", F.expr(f"`{order}` div {bucket_size}")).withColumn(
+        "_group", F.expr(f"_bucket div {bucket_size}"))
+    counts = b.groupBy("_group", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+
+    def earlier(window):
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    groups = counts.groupBy("_group").agg(F.sum("_n").alias("_n")).select(
+        "_group", earlier(Window.orderBy("_group")).alias("_groups_before"))
+    offsets = counts.withColumn("_before", earlier(Window.partitionBy("_group").orderBy("_bucket"))).join(groups, "_group")
+    offsets = offsets.select("_bucket", "_group", (F.col("_before") + F.col("_groups_before")).alias("_offset"))
+    rank = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy(order))
+    return b.join(offsets, ["_group", "_bucket"]).withColumn(
+        "new_id", (start_after + F.col("_offset") + rank).cast("bigint")).drop("_bucket", "_group", "_offset")
 
 
 def match_patients(requests: DataFrame, index: DataFrame, as_of, key: str = "request_id",

@@ -1,6 +1,6 @@
 """Code systems, concept maps and value sets as tables.
 
-Hierarchies are closed with a recursive query (a fixed point of joins), value
+Hierarchies are closed with joins that double the distance, value
 sets expand by joining their rules to that closure, and translations are
 joins to the concept-map table. Terminology tables are small and fixed in
 size, so they are natural broadcast sides; Spark's size check decides.
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkedcare.session import checkpoint_root
+
 SNOMED = "http://snomed.info/sct"
 LOINC = "http://loinc.org"
 
@@ -23,20 +25,24 @@ def concepts(code_concepts: DataFrame) -> DataFrame:
 def code_ancestors(spark: SparkSession, code_concepts: DataFrame) -> DataFrame:
     """Every (system, code, ancestor, distance), the code itself at distance 0.
 
-    A parent that names no concept is still listed, and ends its chain.
+    A parent that names no concept is still listed, and ends its chain. Each round doubles the distance
+    covered, until no ancestor is new, so chains may have any length; in a cycle each ancestor has its
+    smallest distance.
     """
+    checkpoint_root(spark)
+    key = ["code_system", "code", "ancestor"]
     base = concepts(code_concepts)
-    query = """
-        WITH RECURSIVE walk (code_system, code, ancestor, distance, next_code) AS (
-            SELECT code_system, code, code, 0, parent_code FROM {c}
-            UNION ALL
-            SELECT w.code_system, w.code, w.next_code, w.distance + 1, p.parent_code
-            FROM walk w LEFT JOIN {c} p ON p.code_system = w.code_system AND p.code = w.next_code
-            WHERE w.next_code IS NOT NULL
-        )
-        SELECT code_system, code, ancestor, CAST(distance AS INT) AS distance FROM walk
-    """
-    return spark.sql(query, c=base).dropDuplicates(["code_system", "code", "ancestor"])
+    found = base.select("code_system", "code", F.col("code").alias("ancestor"), F.lit(0).alias("distance")).checkpoint()
+    jump = base.where("parent_code is not null").select("code_system", "code", F.col("parent_code").alias("ancestor")).checkpoint()
+    step, before, now = 1, 0, found.count()
+    while now > before:
+        onward = jump.select("code_system", F.col("code").alias("ancestor"), F.col("ancestor").alias("next"))
+        further = found.join(onward, ["code_system", "ancestor"]).select(
+            "code_system", "code", F.col("next").alias("ancestor"), (F.col("distance") + step).alias("distance"))
+        found = found.unionByName(further).groupBy(*key).agg(F.min("distance").alias("distance")).checkpoint()
+        jump = jump.join(onward, ["code_system", "ancestor"]).select("code_system", "code", F.col("next").alias("ancestor")).checkpoint()
+        step, before, now = step * 2, now, found.count()
+    return found
 
 
 def expand_value_sets(rules: DataFrame, closure: DataFrame) -> DataFrame:

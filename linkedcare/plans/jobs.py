@@ -145,21 +145,21 @@ def cohort_summary(spark, tables_dir):
     return cohort.cohort_summary(_t(spark, tables_dir, "list_files"))
 
 
-def _pseudonymise_members(spark, ids: DataFrame) -> DataFrame:
-    ps = key_ring(spark)
-    out = ps.pseudonymise(ids, {"member": "nhs_number"}, version=COHORT_KEY_VERSION,
+def pseudonymise_members(keys: pseudonyms.Pseudonymiser, ids: DataFrame) -> DataFrame:
+    """Cohort members with their identifiers replaced by pseudonyms."""
+    out = keys.pseudonymise(ids, {"member": "nhs_number"}, version=COHORT_KEY_VERSION,
                           sources={"member": F.col("identifier")})
     return out.select("batch_folder", "member")
 
 
 def build_cohort_intersection(spark, tables_dir):
     """Pseudonymised cohort per verified run: hospital identifiers also on a GP list."""
-    return _pseudonymise_members(spark, cohort.intersection_identifiers(_t(spark, tables_dir, "list_files")))
+    return pseudonymise_members(key_ring(spark), cohort.intersection_identifiers(_t(spark, tables_dir, "list_files")))
 
 
 def build_cohort_quota(spark, tables_dir):
     """Pseudonymised cohort per verified run: each GP list's first identifiers under a total cap."""
-    return _pseudonymise_members(spark, cohort.quota_identifiers(_t(spark, tables_dir, "list_files")))
+    return pseudonymise_members(key_ring(spark), cohort.quota_identifiers(_t(spark, tables_dir, "list_files")))
 
 
 def flag_cohort_members(spark, tables_dir):

@@ -1,8 +1,8 @@
 """End-to-end runs that also write their outputs.
 
 Each takes an input tables folder and an output folder. Tables are written as
-Parquet snapshots (a new folder per run, never overwriting a path being read);
-"append" and "upsert" produce the next snapshot from the previous one.
+Parquet snapshots into a new folder per run; a run fails if its outputs exist, and
+replaces nothing. "append" and "upsert" produce the next snapshot from the previous one.
 """
 
 from __future__ import annotations
@@ -36,12 +36,13 @@ def conform_feed(spark: SparkSession, tables_dir: str, out_dir: str, spec: FeedS
     kept = cohort.filter_to_cohort(lines, ids).cache()
     write_feed_files(kept, lines.select("feed_file"), spec, f"{out_dir}/conformed")
     counts = cohort.stage_counts(lines, kept)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
+    counts.write.parquet(f"{out_dir}/stage_counts")
     kept.unpersist()
     return counts
 
 
-def build_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "intersection") -> DataFrame:
+def build_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, keys: pseudonyms.Pseudonymiser,
+                  mode: str = "intersection") -> DataFrame:
     """Verify every sidecar, then write each verified run's cohort: sorted, distinct, headerless, one column.
 
     ``mode`` is ``intersection`` (hospital list within the GP lists) or ``quota``.
@@ -49,36 +50,35 @@ def build_cohorts(spark: SparkSession, tables_dir: str, out_dir: str, mode: str
     """
     files = read_table(spark, tables_dir, "list_files")
     checks = cohort.verify_checksums(files).cache()
-    checks.write.mode("overwrite").parquet(f"{out_dir}/checksums")
+    checks.write.parquet(f"{out_dir}/checksums")
     ids = (cohort.intersection_identifiers(files, checks) if mode == "intersection"
            else cohort.quota_identifiers(files, checks=checks))
-    members = jobs._pseudonymise_members(spark, ids)
+    members = jobs.pseudonymise_members(keys, ids)
     (members.repartition("batch_folder").sortWithinPartitions("batch_folder", "member")
-     .write.mode("overwrite").partitionBy("batch_folder").option("header", False).csv(f"{out_dir}/cohorts"))
+     .write.partitionBy("batch_folder").option("header", False).csv(f"{out_dir}/cohorts"))
     summary = cohort.cohort_summary(files)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/cohort_summary")
+    summary.write.parquet(f"{out_dir}/cohort_summary")
     checks.unpersist()
     return members
 
 
 def pseudonymise_feed(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dt.datetime,
-                      spec: FeedSpec = SFT_FEED) -> DataFrame:
+                      keys: pseudonyms.Pseudonymiser, spec: FeedSpec = SFT_FEED) -> DataFrame:
     """Validate and pseudonymise a feed; write valid lines per input file, rejects and counts.
 
-    Valid lines go to ``<out>/<feed>/YYYY/MM/DD/raw/patient_<time>/`` per input
-    file; a file with no valid line writes nothing. Rejected lines and their
+    Valid lines go to ``<out>/pseudonymised/<feed>/YYYY/MM/DD/raw/``, as ``patient_<time>_<name>`` per
+    input file; a file with no valid line writes nothing. Rejected lines and their
     reasons are kept in ``<out>/rejects``.
     """
     lines = read_table(spark, tables_dir, f"{spec.name}_feed")
-    out, rejects = pseudonyms.pseudonymise_feed(jobs.key_ring(spark), lines, spec)
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    quality.validation_summary(lines, spec).write.mode("overwrite").parquet(f"{out_dir}/validation_summary")
-    quality.error_breakdown(rejects).write.mode("overwrite").parquet(f"{out_dir}/error_breakdown")
+    out, rejects = pseudonyms.pseudonymise_feed(keys, lines, spec)
+    rejects.write.parquet(f"{out_dir}/rejects")
+    quality.validation_summary(lines, spec).write.parquet(f"{out_dir}/validation_summary")
+    quality.error_breakdown(rejects).write.parquet(f"{out_dir}/error_breakdown")
     stamp = run_ts.strftime("%Y%m%d%H%M%S")
-    dated = out.withColumn("feed_file", F.concat(
-        F.lit(f"{spec.name}_feed/{run_ts:%Y/%m/%d}/raw/patient_{stamp}_"),
-        F.element_at(F.split("feed_file", "/"), -1)))
-    write_feed_files(dated, dated.select("feed_file"), spec, f"{out_dir}/pseudonymised")
+    renamed = out.withColumn("feed_file", F.regexp_replace("feed_file", "([^/]+)$", f"patient_{stamp}_$1"))
+    write_feed_files(renamed, renamed.select("feed_file"), spec,
+                     f"{out_dir}/pseudonymised/{spec.name}_feed/{run_ts:%Y/%m/%d}/raw")
     return out
 
 
@@ -89,8 +89,8 @@ def canonicalise_feed(spark: SparkSession, tables_dir: str, out_dir: str, run_ts
     rows = canonical.canonicalise(lines, spec).withColumns(
         {"created_at": F.lit(run_ts).cast("timestamp"), "updated_at": F.lit(run_ts).cast("timestamp")})
     table = rows if previous is None else spark.read.parquet(previous).unionByName(rows, allowMissingColumns=True)
-    table.write.mode("overwrite").parquet(f"{out_dir}/canonical")
-    canonical.find_conflicts(lines, spec).write.mode("overwrite").parquet(f"{out_dir}/conflicts")
+    table.write.parquet(f"{out_dir}/canonical")
+    canonical.find_conflicts(lines, spec).write.parquet(f"{out_dir}/conflicts")
     return spark.read.parquet(f"{out_dir}/canonical")
 
 
@@ -103,13 +103,13 @@ def match_patients(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     requests = read_table(spark, tables_dir, "match_requests")
     index = read_table(spark, tables_dir, "patient_index")
     results, new_rows = identity.match_patients(requests, index, jobs.AS_OF)
-    results.write.mode("overwrite").parquet(f"{out_dir}/results")
+    results.write.parquet(f"{out_dir}/results")
     written = spark.read.parquet(f"{out_dir}/results")
-    identity.match_summary(written).write.mode("overwrite").parquet(f"{out_dir}/summary")
+    identity.match_summary(written).write.parquet(f"{out_dir}/summary")
     added = written.where(F.col("outcome") == "new").select(
         F.col("patient_ids")[0].alias("patient_id"),
         *[F.col(r).alias(i) for r, i in identity.FIELD_MAP.items()], F.lit(False).alias("verified"))
-    index.unionByName(added, allowMissingColumns=True).write.mode("overwrite").parquet(f"{out_dir}/patient_index")
+    index.unionByName(added, allowMissingColumns=True).write.parquet(f"{out_dir}/patient_index")
     return written
 
 
@@ -118,8 +118,8 @@ def prepare_trace_batch(spark: SparkSession, tables_dir: str, out_dir: str, run_
     index = read_table(spark, tables_dir, "patient_index")
     status = read_table(spark, tables_dir, "trace_status")
     request, submitted = identity.prepare_trace_batch(index, status, run_ts)
-    request.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/trace_request")
-    identity.mark_submitted(status, submitted).write.mode("overwrite").parquet(f"{out_dir}/trace_status")
+    request.coalesce(1).write.option("header", True).csv(f"{out_dir}/trace_request")
+    identity.mark_submitted(status, submitted).write.parquet(f"{out_dir}/trace_status")
     return request
 
 
@@ -129,15 +129,15 @@ def documents_to_bmi(spark: SparkSession, tables_dir: str, out_dir: str, run_ts:
     parsed = clinical.parse_documents(docs)
     valid = parsed.where("valid").select("doc_id", "received_at", "body")
     for copy in ("raw", "calculated"):
-        valid.select(F.col("body").alias("value")).write.mode("overwrite").text(
+        valid.select(F.col("body").alias("value")).write.text(
             f"{out_dir}/pseudonymised/{run_ts:%Y/%m/%d}/{copy}")
     refined = clinical.refine_patients(docs, read_table(spark, tables_dir, "concept_maps"),
                                        read_table(spark, tables_dir, "observation_ranges"))
     refined = refined.withColumns({"created_at": F.lit(run_ts).cast("timestamp"),
                                    "updated_at": F.lit(run_ts).cast("timestamp")})
-    refined.write.mode("overwrite").parquet(f"{out_dir}/refined")
+    refined.write.parquet(f"{out_dir}/refined")
     derived = derive_changed(spark, f"{out_dir}/refined", tables_dir, None, dt.datetime.min)
-    derived.write.mode("overwrite").parquet(f"{out_dir}/derived")
+    derived.write.parquet(f"{out_dir}/derived")
     return spark.read.parquet(f"{out_dir}/derived")
 
 
@@ -154,5 +154,5 @@ def upsert_ledger(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dt
     """Merge arrival records into the ledger and write it as a new snapshot (updated_at set on changed rows)."""
     records = intake.ingest_records(read_table(spark, tables_dir, "landing_events"))
     ledger = intake.upsert_ledger(read_table(spark, tables_dir, "ingest_ledger"), records, now=run_ts)
-    ledger.write.mode("overwrite").parquet(f"{out_dir}/ingest_ledger")
+    ledger.write.parquet(f"{out_dir}/ingest_ledger")
     return spark.read.parquet(f"{out_dir}/ingest_ledger")

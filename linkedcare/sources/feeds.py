@@ -147,7 +147,8 @@ def write_feed_files(lines: DataFrame, all_files: DataFrame, spec: FeedSpec, out
 
     ``all_files`` lists every input ``feed_file``; a file whose lines were all
     dropped still gets its preamble and header. Output folders are named by the
-    input file's name, so the original name is kept.
+    input file's folder and name, so files of the same name from different
+    folders stay apart. ``out_dir`` must not exist yet.
     """
     preamble = preamble if preamble is not None else [""] * spec.preamble_lines
     header_lines = [*preamble, ",".join(spec.header)]
@@ -157,7 +158,8 @@ def write_feed_files(lines: DataFrame, all_files: DataFrame, spec: FeedSpec, out
                                      F.lit(t).alias("text")) for i, t in enumerate(header_lines)])).alias("h"),
     ).select("feed_file", "h.line_no", "h.text")
     body = lines.select("feed_file", "line_no", _csv_line([F.col(c) for c in spec.cells]).alias("text"))
-    out = heads.unionByName(body).withColumn("file", F.element_at(F.split("feed_file", "/"), -1))
-    # Sorting by the partition column first satisfies the writer's own ordering, so line order survives.
-    (out.repartition("file").sortWithinPartitions("file", "line_no")
-        .select("file", "text").write.mode("overwrite").partitionBy("file").text(out_dir))
+    out = heads.unionByName(body).withColumns({
+        "folder": F.regexp_extract("feed_file", "^(.*)/", 1), "file": F.element_at(F.split("feed_file", "/"), -1)})
+    # Sorting by the partition columns first satisfies the writer's own ordering, so line order survives.
+    (out.repartition("folder", "file").sortWithinPartitions("folder", "file", "line_no")
+        .select("folder", "file", "text").write.partitionBy("folder", "file").text(out_dir))

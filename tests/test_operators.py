@@ -6,7 +6,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
-from linkedcare.operators import identity, intake
+from linkedcare.operators import identity, intake, terminology
 from linkedcare.operators.topn import first_n_per_group
 
 AS_OF = dt.date(2025, 7, 1)
@@ -29,6 +29,21 @@ def test_assign_new_ids_is_consecutive(spark):
     assert got == {3: 101, 5: 102, 9: 103, 1_048_577: 104, 2_000_000: 105}
 
 
+def test_assign_new_ids_takes_sparse_and_negative_ids(spark):
+    keys = [-(1 << 62), -17, -3, 0, 2, 15, 16, 300, 1 << 40, (1 << 40) + 1, (1 << 62) + 1]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "k long")
+    got = {r.k: r.new_id for r in identity.assign_new_ids(df, "k", F.lit(0), bucket_size=16).collect()}
+    assert got == {k: n for n, k in enumerate(keys, 1)}
+
+
+def test_ancestors_of_long_chains_and_cycles(spark):
+    rows = [("s", str(k), str(k + 1)) for k in range(150)] + [("t", "a", "b"), ("t", "b", "a"), ("t", "c", None)]
+    found = terminology.code_ancestors(spark, spark.createDataFrame(rows, "code_system string, code string, parent_code string"))
+    got = {tuple(r) for r in found.select("code_system", "code", "ancestor", "distance").collect()}
+    expected = {("s", str(k), str(a), a - k) for k in range(150) for a in range(k, 151)}
+    assert got == expected | {("t", "a", "a", 0), ("t", "a", "b", 1), ("t", "b", "b", 0), ("t", "b", "a", 1), ("t", "c", "c", 0)}
+
+
 INDEX = [  # patient_id, nhs, given, family, dob, postcode, sex, verified (made up)
     (1, "9434765919", "Ann", "Lee", "1980-01-05", "SW1A 1AA", "female", True),
     (2, None, "Ann", "Lee", "1980-01-05", "SW1A 1AA", "female", True),

@@ -44,7 +44,7 @@ def test_conform_writes_every_file_with_header(spark, data_dir, tmp_path):
 
 
 def test_cohort_files_sorted_and_distinct(spark, data_dir, tmp_path):
-    members = pipelines.build_cohorts(spark, f"{data_dir}/sf0.01", str(tmp_path))
+    members = pipelines.build_cohorts(spark, f"{data_dir}/sf0.01", str(tmp_path), jobs.key_ring(spark))
     for part in (tmp_path / "cohorts").rglob("part-*"):
         values = part.read_text().splitlines()
         assert values == sorted(set(values))
@@ -75,3 +75,19 @@ def test_documents_pipeline_matches_job(spark, data_dir, tmp_path):
     want = jobs.documents_to_bmi(spark, tables)
     assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
     assert (tmp_path / "pseudonymised" / "2025" / "07" / "01" / "raw").exists()
+
+
+def test_files_of_one_name_stay_apart(spark, data_dir, tmp_path):
+    lines = read_table(spark, f"{data_dir}/sf0.001", "gp_feed").limit(2).withColumn("n", F.row_number().over(Window.orderBy("row_id")))
+    lines = lines.withColumn("feed_file", F.concat(F.lit("day"), "n", F.lit("/feed.csv")))
+    write_feed_files(lines, lines.select("feed_file"), GP_FEED, str(tmp_path / "out"))
+    parts = [p for p in (tmp_path / "out").rglob("part-*")]
+    assert {p.parent.parent.name for p in parts} == {"folder=day1", "folder=day2"}
+    assert all(len(p.read_text().splitlines()) == GP_FEED.preamble_lines + 2 for p in parts)
+
+
+def test_pseudonymised_feed_lies_under_its_date(spark, data_dir, tmp_path):
+    out = pipelines.pseudonymise_feed(spark, f"{data_dir}/sf0.001", str(tmp_path), RUN, jobs.key_ring(spark))
+    raw = tmp_path / "pseudonymised/sft_feed/2025/07/01/raw"
+    names = {p.parent.name for p in raw.rglob("part-*")}
+    assert names == {"file=patient_20250701120000_" + r[0].split("/")[-1] for r in out.select("feed_file").distinct().collect()}
