@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkedcare.functions.cells import is_present
+from linkedcare.functions.cells import is_present, nullify_tokens
 from linkedcare.functions.dates import parse_dd_mon_yy
-from linkedcare.functions.demographics import clean_birth_date, clean_name
+from linkedcare.functions.demographics import clean_birth_date, clean_name, clean_postcode
 from linkedcare.functions.identifiers import clean_identifier
 from linkedcare.sources.feeds import FeedSpec, with_null_tokens
 
@@ -57,21 +57,40 @@ def valid_canonical_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     return with_null_tokens(lines, spec).where(canonical_valid(spec))
 
 
-def canonicalise(lines: DataFrame, spec: FeedSpec, scope: tuple[str, ...] = ("feed_file",)) -> DataFrame:
+def canonicalise(lines: DataFrame, spec: FeedSpec, scope: tuple[str, ...] = ("feed_file",),
+                 lineage: tuple[str, ...] = ()) -> DataFrame:
     """One canonical row per (scope, identifier as given): the valid line with the smallest line number.
 
+    ``lineage`` names further columns of that line to keep.
+
     ``min_by`` is an aggregate, so Spark combines map-side before the shuffle: a
     placeholder identifier on a tenth of all lines costs one row per task, not
     one giant window partition.
     """
     valid = valid_canonical_lines(lines, spec)
-    row = F.struct(*canonical_projection(spec), F.col("row_id").alias("source_row_id"))
+    row = F.struct(*canonical_projection(spec), F.col("row_id").alias("source_row_id"), *lineage)
     key = spec.canonical["nhs_number"]
     kept = valid.groupBy(*scope, F.col(key).alias("_key")).agg(
         F.min_by(row, F.struct("line_no", "row_id")).alias("r"))
     return kept.select(*scope, "r.*")
 
 
+def first_measured_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per file and whitespace-free identifier, the first line whose measurements are absent or valid; cells as given.
+
+    ``lines`` have passed the feed's validation already.
+    """
+    cells = [c for value, unit, date, _ in MEASUREMENTS for c in (value, unit, date)]
+    ok = F.lit(True)
+    for measurement in MEASUREMENTS:
+        ok = ok & measurement_ok(*measurement)
+    rows = lines.withColumns({c: nullify_tokens(F.col(c)) for c in cells}).where(ok)
+    row = F.struct(*canonical_projection(spec), F.col("row_id").alias("source_row_id"))
+    first = rows.groupBy("feed_file", clean_identifier(F.col(spec.identifier)).alias("nhs_number")).agg(
+        F.min_by(row, F.struct("line_no", "row_id")).alias("r"))
+    return first.select("feed_file", "nhs_number", F.col("r").dropFields("nhs_number").alias("r")).select("feed_file", "nhs_number", "r.*")
+
+
 def find_conflicts(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Later valid lines whose fields differ from the kept line of their (file, identifier).
 
@@ -147,3 +166,42 @@ def cross_feed_conflicts(gp: DataFrame, gp_spec: FeedSpec, sft: DataFrame, sft_s
                    (~F.col("dob").eqNullSafe(F.col("s_dob"))).alias("dob_differs"))
     return out.where(F.col("name_differs") | F.col("family_differs") | F.col("dob_differs"))
 
+
+IDENTITY_FIELDS = ("given_name", "family_name", "date_of_birth", "postcode")
+
+
+def identity_records(lines: DataFrame, spec: FeedSpec, as_of) -> DataFrame:
+    """Canonical rows of one feed with a valid identifier, cleaned for comparison, and ``source``: where each stands.
+
+    ``source`` orders records by arrival, then feed, file and line. The placeholder identifier is left out.
+    """
+    rows = canonicalise(lines, spec, lineage=("received_at", "line_no"))
+    born = F.col("date_of_birth")
+    born = parse_dd_mon_yy(born, as_of) if spec.date_style == "dd-Mon-yy" else clean_birth_date(born, as_of).try_cast("date")
+    rows = rows.select(
+        clean_identifier(F.col("nhs_number")).alias("nhs_number"), clean_name(F.col("given_name")).alias("given_name"),
+        clean_name(F.col("family_name")).alias("family_name"), born.alias("date_of_birth"),
+        clean_postcode(F.col("postcode")).alias("postcode"),
+        F.struct("received_at", F.lit(spec.name).alias("feed"), "feed_file", "line_no",
+                 F.col("source_row_id").alias("row_id")).alias("source"))
+    return rows.where(F.col("nhs_number") != PLACEHOLDER_IDENTIFIER)
+
+
+def resolve_patients(records: DataFrame) -> DataFrame:
+    """One row per identifier: its first record whole, the number of records, and how many contradict the first.
+
+    Equal records are counted together first, so an identifier with many records costs one row per distinct version.
+    """
+    versions = records.groupBy("nhs_number", *IDENTITY_FIELDS).agg(F.min("source").alias("source"), F.count(F.lit(1)).alias("n"))
+    first = versions.groupBy("nhs_number").agg(
+        F.min_by(F.struct("source", "n", *IDENTITY_FIELDS), "source").alias("f"), F.sum("n").alias("records"))
+    return first.select("nhs_number", "f.source.feed", F.col("f.source.row_id").alias("source_row_id"),
+                        *[f"f.{c}" for c in IDENTITY_FIELDS], "records", (F.col("records") - F.col("f.n")).alias("conflicts"))
+
+
+def contradicting_records(records: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each record that contradicts its resolved patient, with the names of the fields that differ."""
+    first = resolved.where("conflicts > 0").select("nhs_number", *[F.col(c).alias(f"first_{c}") for c in IDENTITY_FIELDS])
+    differing = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"first_{c}")), F.lit(c)) for c in IDENTITY_FIELDS]))
+    return (records.join(first, "nhs_number").select("nhs_number", "source.feed", "source.row_id", differing.alias("fields"))
+            .where(F.size("fields") > 0))

@@ -7,11 +7,12 @@ anything; a mismatch, a missing sidecar or an empty file stops the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.functions.cells import is_absent_identifier, remove_whitespace, strip
 from linkedcare.functions.identifiers import clean_identifier
+from linkedcare.operators.pseudonyms import Pseudonymiser
 from linkedcare.operators.topn import first_n_per_group
 
 LIST_PREAMBLE_LINES = 13  # report lines before the header in an uploaded list
@@ -145,3 +146,30 @@ def stage_counts(lines: DataFrame, kept: DataFrame, column: str = "nhs_number")
     return out.select("feed_file", "processed",
                       F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained"),
                       F.coalesce("members", F.lit(0)).cast("bigint").alias("members"))
+
+
+def read_cohort_store(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct (batch_folder, member) of the cohorts saved under ``path``, one folder ``batch_folder=...`` each.
+
+    Files have no header and the member in the first column. Blank and any-case nan entries are dropped; a
+    cohort left with none raises an error, as filtering by it would silently drop every line.
+    """
+    saved = spark.read.schema("member string, batch_folder string").csv(path).withColumn("member", strip(F.col("member")))
+    usable = F.coalesce((F.col("member") != "") & (F.lower("member") != "nan"), F.lit(False))
+    empty = saved.groupBy("batch_folder").agg(F.count_if(usable).alias("n")).where("n = 0").first()
+    if empty is not None:
+        raise ValueError(f"saved cohort {empty.batch_folder!r} has no usable entry")
+    return saved.where(usable).distinct()
+
+
+def filter_to_saved_cohorts(lines: DataFrame, members: DataFrame, keys: Pseudonymiser, version: str,
+                            column: str = "nhs_number") -> DataFrame:
+    """Each line once for every saved cohort that holds the pseudonym of its identifier; cells unchanged.
+
+    Each distinct identifier is encrypted once, however many lines carry it.
+    """
+    cell = remove_whitespace(F.col(column))
+    keyed = lines.withColumn("_key", F.when(~is_absent_identifier(cell), cell))
+    ids = keyed.where("_key is not null").select("_key").distinct()
+    ids = keys.pseudonymise(ids, {"member": column}, version=version, sources={"member": F.col("_key")})
+    return keyed.join(ids.join(members, "member").select("_key", "batch_folder"), "_key").drop("_key")

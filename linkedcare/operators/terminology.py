@@ -25,14 +25,15 @@ def concepts(code_concepts: DataFrame) -> DataFrame:
 def code_ancestors(spark: SparkSession, code_concepts: DataFrame) -> DataFrame:
     """Every (system, code, ancestor, distance), the code itself at distance 0.
 
-    A parent that names no concept is still listed, and ends its chain. Each round doubles the distance
+    A parent that names no concept is still listed, and ends its chain. A code listed under several
+    parents has the ancestors of each. Each round doubles the distance
     covered, until no ancestor is new, so chains may have any length; in a cycle each ancestor has its
     smallest distance.
     """
     checkpoint_root(spark)
     key = ["code_system", "code", "ancestor"]
-    base = concepts(code_concepts)
-    found = base.select("code_system", "code", F.col("code").alias("ancestor"), F.lit(0).alias("distance")).checkpoint()
+    base = code_concepts.select("code_system", "code", "parent_code").distinct()
+    found = base.select("code_system", "code", F.col("code").alias("ancestor"), F.lit(0).alias("distance")).distinct().checkpoint()
     jump = base.where("parent_code is not null").select("code_system", "code", F.col("parent_code").alias("ancestor")).checkpoint()
     step, before, now = 1, 0, found.count()
     while now > before:
@@ -40,7 +41,7 @@ def code_ancestors(spark: SparkSession, code_concepts: DataFrame) -> DataFrame:
         further = found.join(onward, ["code_system", "ancestor"]).select(
             "code_system", "code", F.col("next").alias("ancestor"), (F.col("distance") + step).alias("distance"))
         found = found.unionByName(further).groupBy(*key).agg(F.min("distance").alias("distance")).checkpoint()
-        jump = jump.join(onward, ["code_system", "ancestor"]).select("code_system", "code", F.col("next").alias("ancestor")).checkpoint()
+        jump = jump.join(onward, ["code_system", "ancestor"]).select("code_system", "code", F.col("next").alias("ancestor")).distinct().checkpoint()
         step, before, now = step * 2, now, found.count()
     return found
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, cohort, identity, intake, linkage, pseudonyms, quality, terminology
+from linkedcare.sources import terminology_files
 from linkedcare.sources.feeds import GP_FEED, SFT_FEED, complete_flag, with_null_tokens
 from linkedcare.sources.tables import read_table
 
@@ -128,6 +129,21 @@ def cross_feed_conflicts(spark, tables_dir):
                                           _t(spark, tables_dir, "sft_feed"), SFT_FEED, AS_OF)
 
 
+def resolve_patients(spark, tables_dir):
+    """One patient per identifier from both feeds, with the number of records that contradict it."""
+    gp = canonical.identity_records(_t(spark, tables_dir, "gp_feed"), GP_FEED, AS_OF)
+    sft = canonical.identity_records(_t(spark, tables_dir, "sft_feed"), SFT_FEED, AS_OF)
+    return canonical.resolve_patients(gp.unionByName(sft))
+
+
+def gp_feed_to_canonical(spark, tables_dir):
+    """GP lines of cohort members through validation and pseudonymisation to canonical patients."""
+    ids = cohort.cohort_identifiers(_t(spark, tables_dir, "list_files"))
+    kept = cohort.filter_to_cohort(_t(spark, tables_dir, "gp_feed"), ids)
+    valid, _ = quality.validate_records(kept, GP_FEED)
+    return pseudonyms.pseudonymise_canonical(key_ring(spark), canonical.first_measured_lines(valid, GP_FEED))
+
+
 # ---------------------------------------------------------------- cohorts
 
 def read_identifier_lists(spark, tables_dir):
@@ -356,6 +372,27 @@ def rollup_hierarchy(spark, tables_dir):
     return terminology.rollup_hierarchy(coded, code_ancestors(spark, tables_dir))
 
 
+def load_code_systems(spark, tables_dir):
+    """Concepts of the uploaded code systems with their parents."""
+    return terminology_files.load_code_systems(_t(spark, tables_dir, "terminology_resources"))
+
+
+def load_concept_maps(spark, tables_dir):
+    """Code translations of the uploaded concept maps."""
+    return terminology_files.load_concept_maps(_t(spark, tables_dir, "terminology_resources"))
+
+
+def load_value_sets(spark, tables_dir):
+    """Members of the uploaded value sets, by the uploaded code systems."""
+    rules = terminology_files.load_value_set_rules(_t(spark, tables_dir, "terminology_resources"))
+    return terminology.expand_value_sets(rules, terminology.code_ancestors(spark, load_code_systems(spark, tables_dir)))
+
+
+def load_observation_definitions(spark, tables_dir):
+    """Standard units and ordered ranges of the uploaded observation definitions."""
+    return terminology_files.load_observation_definitions(_t(spark, tables_dir, "terminology_resources"))
+
+
 def replace_special_category(spark, tables_dir):
     """Valid documents' coded fields with ethnicity (special-category data) withheld before they leave the layer."""
     from linkedcare.sources.documents import document_fields

@@ -6,7 +6,7 @@ text, or a value written as a string, is detected instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -77,3 +77,31 @@ def observations(parsed: DataFrame) -> DataFrame:
         F.try_variant_get(o, "$.value", "double").alias("value"),
         F.try_variant_get(o, "$.unit", "string").alias("unit"),
         F.try_variant_get(o, "$.observation_time", "string").alias("observation_time"))
+
+
+def read_patient_files(spark: SparkSession, path: str) -> DataFrame:
+    """(file_name, body) of the JSON files under ``path``, one patient document a file."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+
+
+def split_by_schema(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that fit the inbound schema, with ``patient_id``, ``dob`` and typed ``observations``; and the others, with ``reason``.
+
+    Observations keep their order; a document without any has an empty array. Further properties are left out.
+    """
+    parsed = parse_documents(docs)
+    v, others = F.col("v"), [c for c in docs.columns if c != "body"]
+    observed = F.transform(F.try_variant_get(v, "$.observations", "array<variant>"), lambda o: F.struct(
+        *[F.try_variant_get(o, f"$.{name}", kind).alias(name) for name, kind in (
+            ("type", "string"), ("type_code_system", "string"), ("value", "double"), ("unit", "string"), ("observation_time", "string"))]))
+    observed_type = "array<struct<type:string,type_code_system:string,value:double,unit:string,observation_time:string>>"
+    fitting = parsed.where("valid").select(
+        *others, F.try_variant_get(v, "$.patient_id", "bigint").alias("patient_id"), F.try_variant_get(v, "$.dob", "string").alias("dob"),
+        F.coalesce(observed, F.array().cast(observed_type)).alias("observations"))
+    reason = (F.when(~F.col("parseable"), "not JSON")
+              .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), "not an object")
+              .when(~F.coalesce(_is_integer(v, "$.patient_id"), F.lit(False)), "patient_id is not an integer")
+              .when(~F.coalesce(_type(v, "$.dob") == "STRING", F.lit(False)), "dob is not a string")
+              .otherwise("observations do not fit"))
+    return fitting, parsed.where("not valid").select(*docs.columns, reason.alias("reason"))
