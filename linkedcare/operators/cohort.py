@@ -172,4 +172,6 @@ def filter_to_saved_cohorts(lines: DataFrame, members: DataFrame, keys: Pseudony
     keyed = lines.withColumn("_key", F.when(~is_absent_identifier(cell), cell))
     ids = keyed.where("_key is not null").select("_key").distinct()
     ids = keys.pseudonymise(ids, {"member": column}, version=version, sources={"member": F.col("_key")})
+    # The aggregate keeps the join's filters from being pushed into, and multiplying, the encryption expressions.
+    ids = ids.groupBy("_key").agg(F.first("member").alias("member"))
     return keyed.join(ids.join(members, "member").select("_key", "batch_folder"), "_key").drop("_key")
