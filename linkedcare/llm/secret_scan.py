@@ -8,6 +8,7 @@ import gzip
 import lzma
 import re
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from linkedcare.llm.spans import Span, masked, summary, summary_fields
 from linkedcare.llm.texts import map_texts
 from linkedcare.sources.tables import read_table
 
+#: From the start and end of a span in a decoded layer to those of the stretch that it was decoded from.
+Place = Callable[[int, int], tuple[int, int]]
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -89,33 +93,52 @@ def _unpacked(run: str) -> str | None:
         return None
 
 
+def _layers(text: str) -> Iterator[tuple[str, Place]]:
+    """What decoding ``text`` once brings up, each with the function from its spans to those of ``text``."""
+    if ("%" in text or "\\u" in text) and (decoded := _unescaped(text)):
+        inner, starts, ends = decoded
+        yield inner, lambda s, e: (int(starts[s]), int(ends[e - 1]))
+    for m in BASE64.finditer(text):
+        if inner := _unpacked(m[0]):
+            yield inner, lambda s, e, whole=m.span(): whole
+
+
 def hidden_secrets(text: str) -> list[Span]:
     """Secrets in the layers that decoding ``text`` brings up, as spans of ``text`` that hold them.
 
-    A worklist holds each layer with the place every character comes from. Decoding a layer may add
-    others; one whose content has been seen before is not entered again, so the work ends.
+    Each different content is decoded once, however often it occurs, so the work ends. Its secrets are
+    then handed to every place where it occurs, and from there on outwards until ``text`` is reached.
     """
-    found: set[Span] = set()
-    seen, work = {text}, [(text, None, None)]
+    plain, places, work = {text: set()}, {text: []}, [text]
     while work:
-        layer, starts, ends = work.pop()
-        children = []
-        if ("%" in layer or "\\u" in layer) and (decoded := _unescaped(layer)):
-            children.append(decoded)
-        for m in BASE64.finditer(layer):
-            if inner := _unpacked(m[0]):
-                children.append((inner, np.full(len(inner), m.start()), np.full(len(inner), m.end())))
-        for inner, first, last in children:
-            if inner in seen:
-                continue
-            seen.add(inner)
-            if starts is not None:
-                first, last = starts[first], ends[last - 1]
-            work.append((inner, first, last))
-            for kind, s, e in plain_secrets(inner):
-                if last[e - 1] - first[s] != e - s:
-                    found.add((kind, int(first[s]), int(last[e - 1])))
-    return sorted(found)
+        outer = work.pop()
+        for inner, place in _layers(outer):
+            if inner not in plain:
+                plain[inner], places[inner] = set(plain_secrets(inner)), []
+                work.append(inner)
+            places[inner].append((outer, place))
+    found: dict[str, set[Span]] = {layer: set() for layer in plain}
+    moves = [(layer, span) for layer, spans in plain.items() for span in spans]
+    while moves:
+        inner, (kind, s, e) = moves.pop()
+        for outer, place in places[inner]:
+            start, end = place(s, e)
+            span = (kind, start, end)
+            untouched = (kind, s, e) in plain[inner] and outer[start:end] == inner[s:e]
+            if not untouched and span not in found[outer]:
+                found[outer].add(span)
+                moves.append((outer, span))
+    return _outermost(found[text])
+
+
+def _outermost(spans: set[Span]) -> list[Span]:
+    """``spans`` without those that lie within another of their kind: the same secret, decoded from a part."""
+    out, reach = [], dict.fromkeys(KINDS, -1)
+    for kind, start, end in sorted(spans, key=lambda x: (x[1], -x[2])):
+        if end > reach[kind]:
+            out.append((kind, start, end))
+            reach[kind] = end
+    return sorted(out)
 
 
 def _scan(text: str | None) -> tuple[list[Span], list[Span]]:

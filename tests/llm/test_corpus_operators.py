@@ -95,6 +95,16 @@ def test_secrets_behind_nested_encodings(spark):
     assert masked[0] is None and masked[2] == 'a [assign]" b' and packed not in masked[4] and masked[7] == texts[7]
 
 
+def test_every_place_of_a_repeated_hidden_secret():
+    run = base64.b64encode(SECRET.encode()).decode()
+    twice = f"{run} and {run}"
+    spans = [("assign", 0, len(run)), ("assign", len(run) + 5, len(twice))]
+    assert secret_scan.hidden_secrets(twice) == spans
+    nested = base64.b64encode(twice.encode()).decode()
+    assert secret_scan.hidden_secrets(f"{nested} {run} {nested}") == [
+        ("assign", 0, len(nested)), ("assign", len(nested) + 1, len(nested) + 1 + len(run)), ("assign", len(nested) + len(run) + 2, 2 * len(nested) + len(run) + 2)]
+
+
 def test_personal_data_patterns_and_disguises(spark):
     patterns = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     texts = [None, "", f"x {MAIL} y a@b @c.d e@f.g@h.i", "at 10.20.30.40, 1.2.3.400", "card 4242 4242 4242 4242 or 4242424242424241", "+1 (652) 555-5229", prose(5, 5000)]
