@@ -30,6 +30,9 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 #: The shortest secret that a text can hold has 14 characters, which base64 writes as 19 and padding.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{19,}={0,2}")
+#: Base64 that goes on over line breaks, maybe indented or quoted as in a mail, and the part on each line.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:[\x20\t]*+\r?\n[\x20\t>]*+[A-Za-z0-9+/_-]++)++={0,2}")
+PART = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: How compressed data begins, and what unpacks it.
 PACKED = ((b"\x1f\x8b", gzip.decompress), (b"\x78\x01", zlib.decompress), (b"\x78\x5e", zlib.decompress),
           (b"\x78\x9c", zlib.decompress), (b"\x78\xda", zlib.decompress), (b"BZh", bz2.decompress),
@@ -76,31 +79,81 @@ def _unescaped(text: str) -> tuple[str, np.ndarray, np.ndarray] | None:
     return "".join(chars) + text[at:], np.concatenate([*starts, rest]), np.concatenate([*ends, rest + 1])
 
 
-def _unpacked(run: str) -> str | None:
-    """The text that a base64 run holds, decompressed as often as it is compressed; None if it isn't text."""
+def _unpacked(run: str) -> tuple[str, bool] | None:
+    """The text that a base64 run holds, decompressed as often as it is compressed, and whether it was.
+
+    None if it isn't text.
+    """
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(run) % 4 == 1:
         return None
-    data = base64.b64decode(run + "=" * (-len(run) % 4))
+    data, packed = base64.b64decode(run + "=" * (-len(run) % 4)), False
     while unpack := next((f for magic, f in PACKED if data.startswith(magic)), None):
         try:
-            data = unpack(data)
+            data, packed = unpack(data), True
         except (OSError, EOFError, ValueError, zlib.error, lzma.LZMAError):
             break
     try:
-        return data.decode()
+        return data.decode(), packed
     except UnicodeDecodeError:
         return None
 
 
+def _joined(text: str, parts: list[tuple[int, int]]) -> tuple[str, Place] | None:
+    """The text that base64 over several lines holds. A span of it comes from the lines that it was written on."""
+    lines = [text[s:e] for s, e in parts]
+    if len(set(lines)) == 1 or sum(map(len, lines)) < 19 or not (whole := _unpacked("".join(lines))):
+        return None
+    inner, packed = whole
+    if packed:
+        alone = _unpacked(lines[0])
+        return None if alone and alone[1] else (inner, lambda s, e: (parts[0][0], parts[-1][1]))
+    ends = np.cumsum([len(x) for x in lines])
+
+    def place(s: int, e: int) -> tuple[int, int]:
+        before = len(inner[:s].encode())
+        after = before + len(inner[s:e].encode())
+        first, last = np.searchsorted(ends, (before * 4 // 3, (after * 4 - 1) // 3), "right")
+        return parts[first][0], parts[last][1]
+    return inner, place
+
+
+def _wrapped(text: str) -> Iterator[tuple[str, Place]]:
+    """What base64 broken into lines holds: lines of one width, of which the last may be shorter.
+
+    A word before or after the block can look like a line of it; so where the lines together hold no text,
+    they are tried without the last, and then from the next line of another width.
+    """
+    for m in WRAPPED.finditer(text):
+        parts = [p.span() for p in PART.finditer(text, *m.span())]
+        width = [e - s for s, e in parts]
+        at = 0
+        while at < len(parts) - 1:
+            end = at + 2
+            while end < len(parts) and width[end] == width[at + 1]:
+                end += 1
+            steady = end
+            if end < len(parts) and width[end] < width[at + 1]:
+                end += 1
+            for stop in (end, end - 1):
+                if stop - at > 1 and (layer := _joined(text, parts[at:stop])):
+                    yield layer
+                    at = stop
+                    break
+            else:
+                at = at + 1 if width[at] != width[at + 1] else steady
+
+
 def _layers(text: str) -> Iterator[tuple[str, Place]]:
     """What decoding ``text`` once brings up, each with the function from its spans to those of ``text``."""
     if ("%" in text or "\\u" in text) and (decoded := _unescaped(text)):
         inner, starts, ends = decoded
         yield inner, lambda s, e: (int(starts[s]), int(ends[e - 1]))
     for m in BASE64.finditer(text):
-        if inner := _unpacked(m[0]):
-            yield inner, lambda s, e, whole=m.span(): whole
+        if layer := _unpacked(m[0]):
+            yield layer[0], lambda s, e, whole=m.span(): whole
+    if "\n" in text:
+        yield from _wrapped(text)
 
 
 def hidden_secrets(text: str) -> list[Span]:

@@ -105,6 +105,21 @@ def test_every_place_of_a_repeated_hidden_secret():
         ("assign", 0, len(nested)), ("assign", len(nested) + 1, len(nested) + 1 + len(run)), ("assign", len(nested) + len(run) + 2, 2 * len(nested) + len(run) + 2)]
 
 
+@pytest.mark.parametrize("width", [16, 60, 64, 76])
+@pytest.mark.parametrize("before, brk, after", [("", "\n", ""), ("Attached:\n", "\r\n", "\r\nRegards"), ("blob: ", "\n    ", "\n\nend of it"), ("> word\n> ", "\n> ", "\n> ok")])
+def test_secrets_in_wrapped_base64(width, before, brk, after):
+    for size in range(40, 100, 7):
+        text = f"{prose(size, size)} {SECRET} {prose(size + 1, 30)}"
+        for data, whole in ((text.encode(), False), (gzip.compress(text.encode()), True), (zlib.compress(text.encode()), True)):
+            run = base64.b64encode(data).decode()
+            lines = [run[k:k + width] for k in range(0, len(run), width)]
+            page = before + brk.join(lines) + after
+            (kind, start, end), = secret_scan.hidden_secrets(page)
+            first, last = text.index(SECRET) * 4 // 3 // width, ((text.index(SECRET) + len(SECRET) - 1) * 4 - 1) // 3 // width
+            wanted = brk.join(lines if whole else lines[first:last + 1])
+            assert kind == "assign" and page[start:end].startswith(wanted), (size, whole)
+
+
 def test_personal_data_patterns_and_disguises(spark):
     patterns = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     texts = [None, "", f"x {MAIL} y a@b @c.d e@f.g@h.i", "at 10.20.30.40, 1.2.3.400", "card 4242 4242 4242 4242 or 4242424242424241", "+1 (652) 555-5229", prose(5, 5000)]
