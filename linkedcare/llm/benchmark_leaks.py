@@ -15,11 +15,12 @@ from linkedcare.llm.texts import saved
 from linkedcare.sources.tables import read_table
 
 WINDOW = 5
-NUMBER, NAME, UNIT = "0", "1", "2"
+#: Characters for private use: no rule for names, numbers, units or punctuation takes them for its own.
+NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
 UNITS = "mm|cm|m|km|in|ft|mi|mg|g|kg|lb|oz|ml|l|s|min|h|hours?|minutes?|days?|weeks?|years?|miles?|metres?|meters?|euros?|dollars?|percent"
 #: What becomes a placeholder, in this order. A capitalised word is a name unless it can begin a sentence.
 SLOTS = ((r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}[\p{Ll}]+", NAME), (r"[\p{N}]+(?:[.,][\p{N}]+)*", NUMBER),
-         (rf"(?<={NUMBER} )(?:{UNITS})\b", UNIT), (r"[^\p{L}\p{N}\s]+", ""))
+         (rf"(?<={NUMBER} )(?:{UNITS})\b", UNIT), (rf"[^\p{{L}}\p{{N}}\s{NUMBER}{NAME}{UNIT}]+", ""))
 
 
 def template_words(text: Column) -> Column:

@@ -209,3 +209,10 @@ def test_leaks_with_other_numbers_and_names(spark):
     questions = spark.createDataFrame([(1, question), (1, question), (2, "too short"), (3, None), (None, question)], "item_id long, text string")
     got = benchmark_leaks.find_leaks(frame(spark, texts), questions).collect()
     assert {(r.doc_id, r.item_id) for r in got} == {(2, 1), (3, 1)}
+
+
+def test_a_name_does_not_match_a_number(spark):
+    question = "in the town we walk with Anna to the mill and then Anna walks home before Anna sleeps"
+    texts = [question, question.replace("Anna", "Boris"), question.replace("Anna", "7")]
+    got = benchmark_leaks.find_leaks(frame(spark, texts), spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in got} == {0, 1}
