@@ -216,3 +216,11 @@ def test_a_name_does_not_match_a_number(spark):
     texts = [question, question.replace("Anna", "Boris"), question.replace("Anna", "7")]
     got = benchmark_leaks.find_leaks(frame(spark, texts), spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
     assert {r.doc_id for r in got} == {0, 1}
+
+
+def test_leaks_with_other_names_that_begin_sentences(spark):
+    question = "Anna has 5 apples. Anna buys 3 more apples. How many apples does Anna have?"
+    other = question.replace("Anna", "Boris")
+    texts = [question, other, f"{prose(16, 40)}. {other} {prose(17, 40)}", other.replace("Boris buys", "Carla buys").replace("does Boris", "does David")]
+    got = benchmark_leaks.find_leaks(frame(spark, texts), spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.coverage, r.consistency) for r in got} == {(0, 1.0, 1.0), (1, 1.0, 1.0), (2, 1.0, 1.0)}
