@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkedcare.streaming.files import copy_to_store
+
 DONE_STATUSES = ("bronze_done", "silver_done")
 LANDING_PREFIX = ("landing", "reference")
 MIN_PARTS = 7
@@ -135,12 +137,20 @@ def landing_key(source: Column, ingested_at: Column, file_name: Column) -> Colum
     return F.when(~blank & ingested_at.isNotNull(), key)
 
 
-def land_files(files: DataFrame) -> DataFrame:
-    """Landing keys for downloaded files (``source, file_name, ingested_at, content``).
+def land_files(files: DataFrame, root: str) -> DataFrame:
+    """Store downloaded files (``source, file_name, ingested_at, content``) under ``root`` by their landing keys.
 
-    Blank parts and empty files are rejected with a reason instead of a key.
+    Blank parts, parts that lead to another folder and empty files are rejected with a reason instead of a
+    key. Of several files with one key the last ingested is stored. ``root`` must be new; ``root/files``
+    takes the files and ``root/written`` the list of them, from which the keys come.
     """
     key = landing_key(F.col("source"), F.col("ingested_at"), F.col("file_name"))
-    reason = (F.when(key.isNull(), "blank path part").when(F.coalesce(F.length("content"), F.lit(0)) == 0, "empty file"))
-    return files.withColumns({"landing_key": F.when(reason.isNull(), key), "reason": reason,
-                              "accepted": reason.isNull()})
+    leads_away = F.col("source").rlike(r"/|^\.\.?$") | F.col("file_name").rlike(r"/|^\.\.?$")
+    reason = (F.when(key.isNull(), "blank path part").when(leads_away, "path part leads to another folder")
+              .when(F.coalesce(F.length("content"), F.lit(0)) == 0, "empty file"))
+    files = files.withColumn("reason", reason).withColumn("_key", F.when(F.col("reason").isNull(), key))
+    last = files.where("_key is not null").groupBy("_key").agg(F.max_by("content", F.struct("ingested_at", "content")).alias("content"))
+    copy_to_store(last, "_key", "content", f"{root}/files").write.parquet(f"{root}/written")
+    written = files.sparkSession.read.schema("key string, bytes long").parquet(f"{root}/written").select(F.col("key").alias("landing_key"))
+    return (files.join(written, F.col("_key") == F.col("landing_key"), "left").drop("_key")
+            .withColumn("accepted", F.col("landing_key").isNotNull()))

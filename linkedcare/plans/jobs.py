@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, cohort, identity, intake, linkage, pseudonyms, quality, terminology
+from linkedcare.session import fresh_folder
 from linkedcare.sources import terminology_files
 from linkedcare.sources.feeds import GP_FEED, SFT_FEED, complete_flag, with_null_tokens
 from linkedcare.sources.tables import read_table
@@ -505,9 +506,9 @@ def ingest_reference_files(spark, tables_dir):
 
 
 def land_files(spark, tables_dir):
-    """Landing keys for arrived files, as if re-downloaded now: source and name from the key, dated by arrival."""
-    ev = intake.parse_landing_paths(_t(spark, tables_dir, "landing_events"))
-    parts = F.split("decoded_key", "/")
-    files = ev.select("event_id", F.get(parts, 2).alias("source"), F.element_at(parts, -1).alias("file_name"),
+    """Arrived reference files stored anew, as if downloaded now: source and name from the key, dated by arrival."""
+    ev = intake.parse_landing_paths(_t(spark, tables_dir, "landing_events")).where("is_reference")
+    files = ev.select("event_id", F.get(F.split("decoded_key", "/"), 2).alias("source"), "file_name",
                       F.col("event_time").alias("ingested_at"), "content")
-    return intake.land_files(files).select("event_id", "source", "file_name", "landing_key", "accepted", "reason")
+    landed = intake.land_files(files, fresh_folder(spark, "landing"))
+    return landed.select("event_id", "source", "file_name", "landing_key", "accepted", "reason")

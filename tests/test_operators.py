@@ -191,3 +191,15 @@ def test_special_category_codes_without_a_system_are_withheld(spark):
     rows = spark.createDataFrame([(1, "s", "a"), (2, None, "a"), (3, None, None)], "id int, system string, code string")
     got = {r.id: (r.system, r.code, r.replaced) for r in terminology.replace_special_category(rows, "system", "code", "X", "urn:x").collect()}
     assert got == {1: ("urn:x", "X", True), 2: ("urn:x", "X", True), 3: (None, None, False)}
+
+
+def test_land_files_stores_the_accepted_files(spark, tmp_path):
+    day, later = dt.datetime(2025, 3, 4, 5), dt.datetime(2025, 3, 4, 6)
+    rows = [(1, "onspd", "a.csv", day, b"old"), (2, "onspd", "a.csv", later, b"new"), (3, "onspd", "b.csv", day, b""), (4, " ", "c.csv", day, b"x"),
+            (5, "onspd", "../d.csv", day, b"x"), (6, "imd_2019", "e f.csv", day, b"\x00\xff")]
+    files = spark.createDataFrame(rows, "event_id int, source string, file_name string, ingested_at timestamp, content binary")
+    got = {r.event_id: (r.landing_key, r.accepted) for r in intake.land_files(files, str(tmp_path)).collect()}
+    a, e = "landing/reference/onspd/2025/03/04/a.csv", "landing/reference/imd_2019/2025/03/04/e f.csv"
+    assert got == {1: (a, True), 2: (a, True), 3: (None, False), 4: (None, False), 5: (None, False), 6: (e, True)}
+    stored = {str(p.relative_to(tmp_path / "files")): p.read_bytes() for p in (tmp_path / "files").rglob("*") if p.is_file()}
+    assert stored == {a: b"new", e: b"\x00\xff"}
