@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +33,15 @@ NOTICES = (
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
+NUMBER = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 SHINGLE, LEVELS, BANDS, ROWS = 2, 4, 8, 2
 
 
+def _versions(text: str) -> list[str]:
+    """The numbers in ``text``, with 2.0 written as 2."""
+    return [re.sub(r"(?:\.0+)+$", "", n) for n in NUMBER.findall(text)]
+
+
 class _Templates:
     """Band keys and shingle sets of notices.
 
@@ -44,9 +52,10 @@ class _Templates:
 
     def __init__(self, notices: tuple):
         self.names, self.sets, self.levels = [n for n, _ in notices], [], []
+        self.versions = [set(_versions(text)) for _, text in notices]
         entries = []
         for k, (_, text) in enumerate(notices):
-            hashes, _ = Words([text]).shingles(SHINGLE)
+            hashes, _ = Words([text], bare=True).shingles(SHINGLE)
             level = min(LEVELS, int(np.log2(len(hashes))))
             self.sets.append(np.unique(hashes))
             self.levels.append(level)
@@ -86,14 +95,15 @@ def find_notices(docs: DataFrame, notices: tuple = NOTICES, least_containment: f
     """One row per notice found: the id, ``license``, ``start`` and ``end`` in the text, ``containment``.
 
     A notice counts as found where at least ``least_containment`` of its two-word shingles stand close
-    together; where several notices claim a place, the one with the most matching words wins. Null and
+    together, whatever the punctuation around words, and the text gives the notice's version, if it has one.
+    Where several notices claim a place, the one with the most matching words wins. Null and
     empty texts, and texts without a notice, give no row.
     """
     def make():
         templates = _Templates(notices)
 
         def compute(texts: list) -> dict:
-            words = Words(texts)
+            words = Words(texts, bare=True)
             hashes, first = words.shingles(SHINGLE)
             found: list[list] = [[] for _ in texts]
             claims = []
@@ -103,7 +113,7 @@ def find_notices(docs: DataFrame, notices: tuple = NOTICES, least_containment: f
                 region = region[words.text_of[first[region]] == words.text_of[first[at]]]
                 hits = region[np.isin(hashes[region], templates.sets[k])]
                 share = len(np.unique(hashes[hits])) / size
-                if share >= least_containment:
+                if share >= least_containment and templates.versions[k] <= _near_versions(texts, words, int(first[hits[0]]), int(first[hits[-1]]) + SHINGLE):
                     claims.append((len(hits), share, int(hits[0]), int(hits[-1]), k))
             taken: set[int] = set()
             for _, share, low, high, k in sorted(set(claims), key=lambda c: (-c[0], -c[1], c[2:])):
@@ -121,6 +131,14 @@ def find_notices(docs: DataFrame, notices: tuple = NOTICES, least_containment: f
     return map_texts(docs, text_col, [id_col], kind, make).select(id_col, F.inline("notices"))
 
 
+def _near_versions(texts: list, words: Words, first: int, stop: int) -> set[str]:
+    """Numbers in the words from ``first`` to before ``stop``, and the next one if it is in the two words after."""
+    text = int(words.text_of[first])
+    begin, last = int(words.text_starts[text]), min(stop + 2, int(np.searchsorted(words.text_of, text, "right")))
+    low, middle, high = (int(x) - begin for x in (words.starts[first], words.ends[stop - 1], words.ends[last - 1]))
+    return {*_versions(texts[text][low:middle]), *_versions(texts[text][middle:high])[:1]}
+
+
 def _short(templates: _Templates, hashes: np.ndarray) -> set[tuple[int, int]]:
     """Every notice at every place, for batches with fewer shingles than the longest window."""
     return {(k, at) for k in range(len(templates.names)) for at in range(len(hashes))}

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from linkedcare.session import fresh_folder
 
 ROWS_AT_ONCE = 256
+#: Whether a character is a letter or digit, by code point; the last entry stands for all beyond.
+SOLID = np.array([chr(c).isalnum() for c in range(0x3100)] + [True])
 
 #: Odd multipliers; powers of ODD and its inverse mod 2^64 give rolling hashes that numpy computes in bulk.
 ODD = 0x9E3779B97F4A7C15
@@ -63,14 +65,23 @@ class Words:
     """The words of many texts as arrays: 64-bit hashes, places in the joined text, and the text of each.
 
     Words are runs of characters other than space and \\t to \\r, with A-Z lower-cased. Null texts have none.
+    With ``bare``, punctuation at the edges of a word doesn't count for its hash, and runs of nothing else
+    are no words; places stay those of the whole run.
     """
 
-    def __init__(self, texts: list):
+    def __init__(self, texts: list, bare: bool = False):
         joined = "\n".join(t or "" for t in texts)
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
         space = (codes == 32) | ((codes >= 9) & (codes <= 13))
         edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True])).astype(np.int8)))
         self.starts, self.ends = edge[::2], edge[1::2]
+        first, last = self.starts, self.ends
+        if bare:
+            solid = np.flatnonzero(SOLID[np.minimum(codes, len(SOLID) - 1)])
+            low, high = np.searchsorted(solid, self.starts), np.searchsorted(solid, self.ends)
+            words = high > low
+            self.starts, self.ends = self.starts[words], self.ends[words]
+            first, last = solid[low[words]], solid[high[words] - 1] + 1
         lengths = np.array([len(t or "") + 1 for t in texts], np.int64)
         self.text_starts = np.cumsum(lengths) - lengths
         self.text_of = np.searchsorted(self.text_starts, self.starts, "right") - 1
@@ -78,8 +89,7 @@ class Words:
         powers, inverse = _powers(len(codes) + 1)
         total = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers[: len(codes)], out=total[1:])
-        self.hashes = mixed((total[self.ends] - total[self.starts]) * inverse[self.starts]
-                            + (self.ends - self.starts).astype(np.uint64))
+        self.hashes = mixed((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64))
         self.codes = codes
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -201,6 +201,16 @@ def test_license_notices(spark):
         (3, "Apache-2.0", "Licensed under the Apache License, Version 2.0."), (4, "MIT", "Released under the MIT License.")}
 
 
+def test_license_notices_with_other_punctuation_and_versions(spark):
+    gpl = "This work is licensed under the GNU General Public License"
+    wanted = {"Released under the MIT License": "MIT", "Released under the MIT License, as is": "MIT", "(Licensed under CC BY 4.0)": "CC-BY-4.0", f"{gpl}, version 3 or later": "GPL-3.0",
+              f"{gpl}, version 2 or later": "GPL-2.0", f"{gpl} v3.": "GPL-3.0", f"{gpl}.": None, "# Licensed under the Apache\n# License, Version 2.0": "Apache-2.0"}
+    for around in ("", prose(18, 40)):
+        texts = [f"{around} {t} {around}".strip() for t in wanted]
+        got = {r.doc_id: r.license for r in license_notices.find_notices(frame(spark, texts)).collect()}
+        assert [got.get(k) for k in range(len(texts))] == list(wanted.values())
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "If a train with Anna leaves at 30 km from the town and Anna walks 12 km then how far is the train from 30 km"
     other = question.replace("Anna", "Boris").replace("30", "77").replace("12", "5")
