@@ -1,4 +1,4 @@
-"""Token ids of whole texts, found by encoding overlapping chunks and splicing them where both agree.
+"""Token ids of whole texts, found by splitting them at proven boundaries and encoding each piece.
 
 A byte-level BPE tokenizer never joins characters across the place where white space follows a
 non-space character, or where a sign follows a letter, and what it does after such a place depends only on
