@@ -56,6 +56,15 @@ def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
 
+def _parts(texts: list[str], size: int = 64):
+    """For some texts at a time: the first one's number, the text of each sentence, and the sentence of each feature."""
+    for start in range(0, len(texts), size):
+        words, sentence = sentences(texts[start:start + size])
+        text_of = words.text_of[np.flatnonzero(np.diff(sentence, prepend=-1))]
+        feature, sentence = _features(words, sentence)
+        yield start, text_of, sentence, feature
+
+
 def _telling(held: np.ndarray, held_toxic: np.ndarray, texts: int, toxic: int) -> np.ndarray:
     """Which words stand in toxic texts more often than chance explains, by a likelihood ratio test.
 
@@ -79,14 +88,23 @@ def fit_sentences(texts: list[str], toxic: list[int], steps: int = 300, rate: fl
     if label.all() or not label.any():
         weights[-1] = 20 if len(label) and label.all() else -20
         return weights
-    words, sentence = sentences(texts)
-    text_of = words.text_of[np.flatnonzero(np.diff(sentence, prepend=-1))]
-    feature, sentence = _features(words, sentence)
-    bucket, at = np.unique(feature, return_inverse=True)
-    holder, word = np.divmod(np.unique(text_of[sentence] * len(bucket) + at), len(bucket))
-    telling = _telling(np.bincount(word, minlength=len(bucket)), np.bincount(word, label[holder], len(bucket)), len(texts), label.sum())
+    held, held_toxic = (np.zeros(1 << BUCKET_BITS, np.int64) for _ in range(2))
+    for start, text_of, sentence, feature in _parts(texts):
+        holder, bucket = np.divmod(np.unique(text_of[sentence] << BUCKET_BITS | feature), 1 << BUCKET_BITS)
+        held += np.bincount(bucket, minlength=len(held))
+        held_toxic += np.bincount(bucket[label[start + holder]], minlength=len(held))
+    bucket = np.flatnonzero(held)
+    bucket = bucket[_telling(held[bucket], held_toxic[bucket], len(texts), label.sum())]
+    place = np.full(1 << BUCKET_BITS, -1)
+    place[bucket] = np.arange(len(bucket))
     # Each feature once a sentence.
-    sentence_of, word = np.divmod(np.unique((sentence * len(bucket) + at)[telling[at]]), len(bucket))
+    owners, pairs, count = [], [], 0
+    for start, text_of, sentence, feature in _parts(texts):
+        told = np.flatnonzero(place[feature] >= 0)
+        pairs.append(np.unique((sentence[told] + count) * len(bucket) + place[feature[told]]))
+        owners.append(text_of + start)
+        count += len(text_of)
+    text_of, (sentence_of, word) = np.concatenate(owners), np.divmod(np.concatenate(pairs), max(len(bucket), 1))
     importance = np.where(label, TOXIC_SHARE / label.mean(), (1 - TOXIC_SHARE) / (1 - label.mean()))
     w, first, second = np.zeros(len(bucket) + 1), np.zeros(len(bucket) + 1), np.zeros(len(bucket) + 1)
     w[-1] = -6.0
