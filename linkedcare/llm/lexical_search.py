@@ -1,4 +1,4 @@
-"""Ranked search by words: an index of documents sorted by length, and the best documents for each query.
+"""Ranked search by words: an index of documents in strata of equal length, and the best documents for each query.
 
 A document's score sums, over the query's terms, the term's weight times an impact that rises with the
 term's count in the document and falls with the document's length. Length counts as a whole number m, so
@@ -62,15 +62,16 @@ class Index:
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Index:
     """Index all of ``docs``. Null texts and texts without a term can't be found and are left out.
 
-    Rows with the same id are documents of their own. The index is stored in the shared checkpoint folder,
-    range by range of ``m``; where many documents are equally long, they spread over several ranges.
+    Rows with the same id are documents of their own. The index is stored in the shared checkpoint folder.
+    Documents stay in their partition and are sorted by ``m`` there, so each partition holds strata of all
+    lengths and about the same share of the work.
     """
     named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     counted = saved(count_terms(named, ["doc_id"]).where("n > 0"), "terms")
     documents, length = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     m = F.expr(f"{100 - LENGTH_SHARE} + ({LENGTH_SHARE} * n * {documents}L) div {max(length, 1)}L")
     rows = counted.select("doc_id", m.alias("m"), "terms", "counts")
-    return Index(saved(rows.repartitionByRange("m", "doc_id").sortWithinPartitions("m"), "index"), documents)
+    return Index(saved(rows.sortWithinPartitions("m"), "index"), documents)
 
 
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
