@@ -34,6 +34,11 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(2 * d - 9 * (d > 4) for d in doubled)) % 10 == 0
 
 
+def _below_256(number: str) -> bool:
+    """Whether ``number``, given without leading zeros, is at most 255, however long it is."""
+    return len(number) < 4 and int(number or 0) < 256
+
+
 def plain_personal_data(text: str) -> list[Span]:
     """Addresses, card and phone numbers that stand in ``text`` in their usual form."""
     out: list[Span] = []
@@ -47,7 +52,7 @@ def plain_personal_data(text: str) -> list[Span]:
             done = m.end()
         at = text.find("@", max(at + 1, done))
     if DIGIT.search(text):
-        out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        out += [("ip", *m.span()) for m in IP.finditer(text) if all(_below_256(p.lstrip("0")) for p in m[0].split("."))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 12:
                 digits = m[0].replace(" ", "").replace("-", "")
