@@ -117,7 +117,12 @@ def match_patients(requests: DataFrame, index: DataFrame, as_of, key: str = "req
     ``[]``. New rows are unverified and hold the cleaned fields. Empty input is
     an error for a caller to check; missing columns raise here.
     """
-    cleaned = clean_requests(requests, as_of).withColumn("_searchable", searchable())
+    return match_cleaned(clean_requests(requests, as_of), index, key, order)
+
+
+def match_cleaned(cleaned: DataFrame, index: DataFrame, key: str = "request_id", order: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`match_patients` for requests that :func:`clean_requests` has standardised."""
+    cleaned = cleaned.withColumn("_searchable", searchable())
     pairs = match_pairs(cleaned, index, key)
     lists = pairs.groupBy(key).agg(F.sort_array(F.collect_set("patient_id")).alias("matched"))
     res = cleaned.join(lists, key, "left").withColumn(

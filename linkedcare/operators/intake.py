@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkedcare.sources.commits import CommitLog
 from linkedcare.streaming.files import copy_to_store
 
 DONE_STATUSES = ("bronze_done", "silver_done")
@@ -130,6 +131,43 @@ def ledger_after(ledger: DataFrame, outcomes: DataFrame, now=None) -> DataFrame:
     return upsert_ledger(ledger, last, now)
 
 
+LEDGER_FIELDS = ("dataset_key string, file_name string, checksum string, status string, ingested_at timestamp, "
+                 "rows_bronze int, created_at timestamp, updated_at timestamp")
+OUTCOME_FIELDS = ("event_id bigint, outcome string, dataset_key string, file_name string, bronze_key string, checksum string, "
+                  "event_time timestamp, copied boolean")
+
+
+def current_ledger(log: CommitLog, initial: DataFrame) -> DataFrame:
+    """The ledger as the last finished run left it, or the initial one."""
+    done = log.commits()
+    return log.spark.read.schema(LEDGER_FIELDS).parquet(done[-1].outputs["ledger"]) if done else initial
+
+
+def promote_files(events: DataFrame, initial_ledger: DataFrame, root: str, now=None) -> DataFrame:
+    """Promote arrived files to ``<root>/store/bronze/...`` and keep the ledger; returns the outcome of each event.
+
+    A run takes the events that no earlier run under ``root`` finished. It first writes down what is to be
+    copied, then copies, then writes the ledger, and commits all of it at the end. A run that fails before
+    that leaves the ledger as it was, and the next one does the same copies again. Without new events
+    nothing changes. Where several promoted files share a key, the last one's content stays there.
+    """
+    spark, log = events.sparkSession, CommitLog(events.sparkSession, f"{root}/runs")
+    new = events.join(log.read("outcomes", OUTCOME_FIELDS).select("event_id"), "event_id", "left_anti")
+    if not new.isEmpty():
+        ledger = current_ledger(log, initial_ledger)
+        outcomes = ingest_outcomes(new, ledger).drop("content")
+        last = outcomes.where("outcome = 'promoted'").groupBy("bronze_key").agg(
+            F.max_by("event_id", F.struct("event_time", "event_id")).alias("event_id")).select("event_id", F.lit(True).alias("copied"))
+        plan = outcomes.join(last, "event_id", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
+        written = log.write(plan.select(*[f.split()[0] for f in OUTCOME_FIELDS.split(", ")]), "outcomes")
+        plan = spark.read.schema(OUTCOME_FIELDS).parquet(written)
+        contents = plan.where("copied").select("event_id", "bronze_key").join(new.select("event_id", "content"), "event_id")
+        copies = log.write(copy_to_store(contents, "bronze_key", "content", f"{root}/store"), "copies")
+        after = ledger_after(ledger, plan, now).select(*[f.split()[0] for f in LEDGER_FIELDS.split(", ")])
+        log.commit(f"run {len(log.commits()) + 1}", {"outcomes": written, "copies": copies, "ledger": log.write(after, "ledger")})
+    return log.read("outcomes", OUTCOME_FIELDS)
+
+
 def landing_key(source: Column, ingested_at: Column, file_name: Column) -> Column:
     """``landing/reference/{source}/YYYY/MM/DD/{name}``, dated by ingestion time; null for blank parts."""
     blank = (F.coalesce(F.length(F.trim(source)), F.lit(0)) == 0) | (F.coalesce(F.length(F.trim(file_name)), F.lit(0)) == 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkedcare.functions.cells import nullify_tokens
+from linkedcare.sources.records import read_records
 
 LINEAGE = ("row_id", "feed_file", "line_no", "received_at")
 
@@ -98,38 +99,22 @@ def complete_flag(spec: FeedSpec) -> Column:
 
 
 def _csv_options(spec: FeedSpec) -> dict:
-    return {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    return {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
 
 
 def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec, glob: str = "*.csv") -> DataFrame:
     """Read feed CSV files (recursively) into lineage columns plus one string column per cell.
 
-    Lines are read as text so the preamble, repeated headers and blank cells are
-    handled by position. ``line_no`` is the 1-based line number within the file,
-    recovered from the split offset and the order of lines within a split.
-    Cells missing at the end of a short line are null; null tokens are not
-    touched here (see :func:`with_null_tokens`).
+    Records are addressed by position, whatever the preamble and repeated headers hold. ``line_no`` is the
+    1-based number of a record's first line within its file. Quoted cells keep their line breaks. Cells
+    missing at the end of a short line are null; null tokens are not touched here (see :func:`with_null_tokens`).
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-           .text(path)
-           .select(F.col("value"), F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.col("_metadata.file_modification_time").alias("received_at"),
-                   F.monotonically_increasing_id().alias("_seq")))
-    # Within a file, order lines by (split start, position within the split).
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("_path").orderBy("_block", "_seq")
-    numbered = raw.withColumn("line_no", F.row_number().over(order).cast("bigint"))
-    first_data = spec.preamble_lines + 2
+    head_lines = spec.preamble_lines + 1
+    data = read_records(spark, path, glob, head_lines).where((F.col("line_no") > head_lines) & (F.length("text") > 0))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.cells])
-    data = numbered.where(F.col("line_no") >= first_data).where(F.length("value") > 0)
-    parsed = data.select(
-        F.col("_path").alias("feed_file"), "line_no", "received_at",
-        F.from_csv(F.col("value"), schema.simpleString(), _csv_options(spec)).alias("_cells"))
-    out = parsed.select(F.xxhash64("feed_file", "line_no").alias("row_id"), "feed_file", "line_no",
-                        "received_at", *[F.col("_cells")[c].alias(c) for c in spec.cells])
-    return out
+    cells = F.from_csv(F.col("text"), schema.simpleString(), _csv_options(spec))
+    return data.select("feed_file", "line_no", "received_at", cells.alias("_cells")).select(
+        F.xxhash64("feed_file", "line_no").alias("row_id"), "feed_file", "line_no", "received_at", *[F.col("_cells")[c].alias(c) for c in spec.cells])
 
 
 def _csv_line(cols: list[Column]) -> Column:

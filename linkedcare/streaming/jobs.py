@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, identity, intake
-from linkedcare.session import fresh_folder
+from linkedcare.session import fresh_folder, job_folder
+from linkedcare.sources.commits import CommitLog
 from linkedcare.sources.feeds import GP_FEED
 from linkedcare.sources.tables import read_table
 from linkedcare.streaming import state
 from linkedcare.streaming.files import copy_to_store
+from linkedcare.streaming.sequence import numbered_pieces
 
 AS_OF = dt.date(2025, 7, 1)
 
@@ -40,6 +42,15 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
+def _run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+    """Run micro-batch after micro-batch until the source has nothing more."""
+    query = stream.writeStream.queryName(name).foreachBatch(handler).option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
 def stream_feed(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """GP feed files as they arrive, each once, into canonical patient rows.
 
@@ -47,7 +58,7 @@ def stream_feed(spark: SparkSession, tables_dir: str, run_dir: str | None = None
     per file) and writes them under its batch id. The table is read back with
     the same rule, so a file split across arrivals still yields one row per key.
     """
-    run_dir = run_dir or fresh_folder(spark, "stream-feed")
+    run_dir = run_dir or job_folder(spark, "stream-feed", tables_dir, "gp_feed")
     out = f"{run_dir}/canonical"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -89,28 +100,43 @@ def stream_file_intake(spark: SparkSession, tables_dir: str, run_dir: str | None
     return final.select("dataset_key", "file_name", "checksum", "status", "ingested_at")
 
 
-def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Request batches matched in order against an index that grows with each batch's newcomers."""
-    run_dir = run_dir or fresh_folder(spark, "stream-matching")
-    base_index = read_table(spark, tables_dir, "patient_index")
-    added_root, results_root = f"{run_dir}/index_added", f"{run_dir}/results"
-    index_cols = ["patient_id", "nhs_number", "date_of_birth", "postcode", "given_name", "family_name", "sex",
-                  "verified"]
+INDEX_FIELDS = ("patient_id bigint, nhs_number string, date_of_birth string, postcode string, given_name string, "
+                "family_name string, sex string, verified boolean")
+MATCHED_FIELDS = "request_id bigint, batch_id bigint, outcome string, matched array<bigint>, patient_ids array<bigint>"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        index = base_index.select(*index_cols)
-        if state.path_exists(spark, added_root):
-            earlier = spark.read.parquet(added_root).where(F.col("batch") < batch_id).select(*index_cols)
-            index = index.unionByName(earlier)
-        results, new_rows = identity.match_patients(batch, index, AS_OF, order="request_id")
-        results = results.select("request_id", "batch_id", "outcome", "matched", "patient_ids").cache()
-        state.write_snapshot(results, results_root, batch_id)
-        new_rows = new_rows.select(*index_cols)
-        state.write_snapshot(new_rows, added_root, batch_id)
-        results.unpersist()
 
-    _run(table_stream(spark, tables_dir, "match_requests"), handle, f"{run_dir}/checkpoint", "stream_matching")
-    return spark.read.parquet(results_root).select("request_id", "batch_id", "outcome", "matched")
+def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None = None, batches_at_once: int = 1) -> DataFrame:
+    """Request batches matched in order of ``batch_id`` against an index that grows with each batch's newcomers.
+
+    A micro-batch takes the next ``batches_at_once`` batches. Its results and newcomers count once both are
+    written. A run ends when all batches that the table held at its start are done; the next run with the same
+    ``run_dir`` goes on at the first unfinished one. New ids are greater than all earlier ones.
+    """
+    run_dir = run_dir or job_folder(spark, "stream-matching", tables_dir, "match_requests")
+    log = CommitLog(spark, run_dir)
+    requests = read_table(spark, tables_dir, "match_requests")
+    index = read_table(spark, tables_dir, "patient_index").select(*[f.split()[0] for f in INDEX_FIELDS.split(", ")])
+    done = {int(c.key) for c in log.commits()}
+    waiting = [r[0] for r in requests.select("batch_id").distinct().collect() if r[0] not in done]
+
+    def handle(numbers: DataFrame, _: int) -> None:
+        due = sorted(r.number for r in numbers.collect())
+        if not due:
+            return
+        batch = identity.clean_requests(requests.where(F.col("batch_id").isin(due)), AS_OF).persist()
+        results, _ = identity.match_cleaned(batch, index.unionByName(log.read("newcomers", INDEX_FIELDS)), order="request_id")
+        written = log.write(results.select(*[f.split()[0] for f in MATCHED_FIELDS.split(", ")], *identity.FIELD_MAP), "results")
+        # Newcomers come from the written results, so that both have the same ids even if a task runs twice.
+        added = spark.read.parquet(written).where("outcome = 'new'").select(
+            F.col("patient_ids")[0].alias("patient_id"), *[F.col(r).alias(i) for r, i in identity.FIELD_MAP.items()], F.lit(False).alias("verified"))
+        outputs = {"results": written, "newcomers": log.write(added, "newcomers")}
+        batch.unpersist()
+        for number in due:
+            log.commit(str(number), outputs if number == due[-1] else {})
+
+    if waiting:
+        _run_to_end(numbered_pieces(spark, waiting, batches_at_once), handle, f"{run_dir}/checkpoint", "stream_matching")
+    return log.read("results", MATCHED_FIELDS).select("request_id", "batch_id", "outcome", "matched")
 
 
 def stream_documents_to_bmi(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -119,7 +145,7 @@ def stream_documents_to_bmi(spark: SparkSession, tables_dir: str, run_dir: str |
     State is the refined table with the winning document's arrival time and id;
     each batch merges its patients into it and re-derives only those patients.
     """
-    run_dir = run_dir or fresh_folder(spark, "stream-bmi")
+    run_dir = run_dir or job_folder(spark, "stream-bmi", tables_dir, "patient_documents")
     maps = read_table(spark, tables_dir, "concept_maps")
     ranges = read_table(spark, tables_dir, "observation_ranges")
     refined_root, derived_root = f"{run_dir}/refined", f"{run_dir}/derived"
