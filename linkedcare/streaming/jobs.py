@@ -16,22 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, identity, intake
-from linkedcare.session import fresh_folder, job_folder
+from linkedcare.session import job_folder
 from linkedcare.sources.commits import CommitLog
 from linkedcare.sources.feeds import GP_FEED
 from linkedcare.sources.tables import read_table
-from linkedcare.streaming import state
+from linkedcare.streaming import ledger, state
 from linkedcare.streaming.files import copy_to_store
 from linkedcare.streaming.sequence import numbered_pieces
 
 AS_OF = dt.date(2025, 7, 1)
 
 
+def arrived(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """All that has arrived of a table so far: the files, or folders of files, named ``<name>*.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
+
+
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table folder's ``<name>*.parquet`` files as a stream of arrivals."""
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(tables_dir))
+    """The files that :func:`arrived` reads as a stream of arrivals."""
+    return (spark.readStream.schema(arrived(spark, tables_dir, name).schema)
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -76,28 +80,36 @@ def stream_feed(spark: SparkSession, tables_dir: str, run_dir: str | None = None
 
 
 def stream_file_intake(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Reference-file arrivals promoted to bronze once per content; returns the final ledger.
+    """Reference-file arrivals promoted to bronze once per content; returns the ledger.
 
-    The ledger is the state: each batch starts from the previous batch's ledger
-    snapshot (or the initial table), decides outcomes in event order, copies
-    promoted files to ``<run>/store/bronze/...`` and writes the new ledger.
+    What each file holds as done is keyed state of the stream, so a batch costs as much as it has arrivals.
+    Promoted files are copied to ``<run_dir>/store/bronze/...`` before the batch's decisions are committed. The
+    ledger follows from the initial one and all decisions.
     """
-    run_dir = run_dir or fresh_folder(spark, "stream-intake")
-    ledger_root = f"{run_dir}/ledger"
+    run_dir = run_dir or job_folder(spark, "stream-intake", tables_dir, "landing_events")
+    log = CommitLog(spark, run_dir)
     initial = read_table(spark, tables_dir, "ingest_ledger")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ledger = state.previous_snapshot(spark, ledger_root, batch_id, initial)
-        outcomes = intake.ingest_outcomes(batch, ledger).cache()
-        promoted = outcomes.where(F.col("outcome") == "promoted")
-        copy_to_store(promoted, "bronze_key", "content", f"{run_dir}/store").count()
-        new = intake.ledger_after(ledger, outcomes, now=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        state.write_snapshot(new, ledger_root, batch_id)
-        outcomes.unpersist()
-
-    _run(table_stream(spark, tables_dir, "landing_events"), handle, f"{run_dir}/checkpoint", "stream_file_intake")
-    final = state.previous_snapshot(spark, ledger_root, None, initial)
-    return final.select("dataset_key", "file_name", "checksum", "status", "ingested_at")
+    stream = table_stream(spark, tables_dir, "landing_events")
+    arrivals = (intake.parse_landing_paths(stream).where(F.col("is_reference") & (F.length("content") > 0))
+                .select("event_id", "dataset_key", "file_name", "bronze_key", F.sha2("content", 256).alias("checksum"), "event_time"))
+
+    def handle(decisions: DataFrame, batch_id: int) -> None:
+        written = log.write(decisions, "decisions")
+        promoted = spark.read.schema(ledger.DECISION_FIELDS).parquet(written).where("outcome = 'promoted'")
+        last = promoted.groupBy("bronze_key").agg(F.max_by("event_id", F.struct("event_time", "event_id")).alias("event_id"))
+        events = arrived(spark, tables_dir, "landing_events")
+        copies = copy_to_store(last.join(events.select("event_id", "content"), "event_id"), "bronze_key", "content", f"{run_dir}/store")
+        log.commit(f"batch {batch_id}", {"decisions": written, "copies": log.write(copies, "copies")})
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ledger.ROCKSDB)
+    try:
+        _run(ledger.decide(arrivals, intake.done_checksums(initial)), handle, f"{run_dir}/checkpoint", "stream_file_intake")
+    finally:
+        spark.conf.set(provider, before)
+    after = intake.ledger_after(initial, log.read("decisions", ledger.DECISION_FIELDS))
+    return after.select("dataset_key", "file_name", "checksum", "status", "ingested_at")
 
 
 INDEX_FIELDS = ("patient_id bigint, nhs_number string, date_of_birth string, postcode string, given_name string, "

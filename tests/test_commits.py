@@ -90,3 +90,15 @@ def test_matching_runs_batch_by_batch_and_resumes(spark, data_dir, tmp_path, mon
     ids = CommitLog(spark, run_dir).read("results", streams.MATCHED_FIELDS).where("outcome = 'new'").select("batch_id", "patient_ids").collect()
     by_batch = [sorted(r.patient_ids[0] for r in ids if r.batch_id == n) for n in numbers]
     assert sum(by_batch, []) == sorted({i for batch in by_batch for i in batch})
+
+
+def test_streamed_arrivals_are_promoted_again_when_contents_change_back(spark, tmp_path):
+    tables = tmp_path / "tables"
+    spark.createDataFrame([], LEDGER).write.parquet(str(tables / "ingest_ledger.parquet"))
+    for number, content in enumerate([b"A", b"B", b"A", b"A"], start=1):
+        arrived = spark.createDataFrame([event(number, "a.csv", content)], EVENTS)
+        arrived.coalesce(1).write.mode("append").parquet(str(tables / "landing_events.parquet"))
+        got = streams.stream_file_intake(spark, str(tables), str(tmp_path / "run")).collect()
+        assert [r.checksum for r in got] == [hashlib.sha256(content).hexdigest()]
+    decisions = CommitLog(spark, str(tmp_path / "run")).read("decisions", "event_id bigint, outcome string")
+    assert {r.event_id: r.outcome for r in decisions.collect()} == {1: "promoted", 2: "promoted", 3: "promoted", 4: "duplicate"}
