@@ -109,13 +109,53 @@ def refine(pivoted_latest: DataFrame) -> DataFrame:
         F.col("weight_observation_time").cast("timestamp").alias("weight_observation_time"))
 
 
+def measured_codes(concept_maps: DataFrame, ranges: DataFrame) -> Column:
+    """What an observation measures: a map from ``<system>|<code>`` to the SNOMED code and its standard unit.
+
+    It holds only codes for height and weight, SNOMED or mapped to it, so it stays small whatever the map holds.
+    """
+    units = standard_units(ranges).where((F.col("code_system") == SNOMED) & F.col("code").isin(BODY_HEIGHT, BODY_WEIGHT))
+    mapped = last_mapping(concept_maps, LOINC_TO_SNOMED, SNOMED).where(F.col("code_system") == LOINC).select(
+        F.lit(LOINC).alias("system"), F.col("code").alias("own"), F.col("target_code").alias("code"))
+    codes = units.select(F.lit(SNOMED).alias("system"), F.col("code").alias("own"), "code").unionByName(mapped)
+    entry = F.struct(F.concat_ws("|", "system", "own"), F.struct("code", "std_unit"))
+    return codes.join(units.select("code", "std_unit"), "code").agg(F.map_from_entries(F.collect_list(entry))).scalar()
+
+
+def measured_documents(docs_valid: DataFrame, concept_maps: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Add each document's last converted height and weight with their times, worked out within the row."""
+    def converted(o: Column) -> Column:
+        what = F.try_element_at("_codes", F.concat_ws("|", F.try_variant_get(o, "$.type_code_system", "string"), F.try_variant_get(o, "$.type", "string")))
+        value = convert(F.try_variant_get(o, "$.value", "double"), F.try_variant_get(o, "$.unit", "string"), what["std_unit"])
+        return F.struct(what["code"].alias("code"), value.alias("value"), F.try_variant_get(o, "$.observation_time", "string").alias("time"))
+
+    found = F.transform(F.try_variant_get("v", "$.observations", "array<variant>"), converted)
+    rows = docs_valid.withColumn("_codes", measured_codes(concept_maps, ranges)).withColumn("_found", found)
+
+    def last(code: str) -> Column:
+        return F.try_element_at(F.filter("_found", lambda o: (o["code"] == code) & o["value"].isNotNull()), F.lit(-1))
+
+    rows = rows.withColumns({"_height": last(BODY_HEIGHT), "_weight": last(BODY_WEIGHT)})
+    return rows.withColumns({
+        "height_cm": F.col("_height.value"), "height_observation_time": parse_timestamp_text(F.col("_height.time")),
+        "weight_kg": F.col("_weight.value"), "weight_observation_time": parse_timestamp_text(F.col("_weight.time")),
+    }).drop("_codes", "_found", "_height", "_weight")
+
+
+def latest_documents(docs: DataFrame, concept_maps: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each patient's latest valid document (received_at, then doc_id), flat, with height and weight.
+
+    One scan and one shuffle of flat rows: documents are parsed, checked and measured where they are read.
+    """
+    valid = measured_documents(valid_documents(docs), concept_maps, ranges)
+    fields = [c for c in valid.columns if c not in ("patient_id", "v", "body", "parseable", "valid", "source_file")]
+    kept = valid.groupBy("patient_id").agg(F.max_by(F.struct(*fields), F.struct("received_at", "doc_id")).alias("d"))
+    return kept.select("patient_id", "d.*")
+
+
 def refine_patients(docs: DataFrame, concept_maps: DataFrame, ranges: DataFrame) -> DataFrame:
     """Documents to one refined row per patient, from each patient's latest valid document."""
-    parsed = parse_documents(docs).where("valid")
-    valid = document_fields(parsed)
-    latest = latest_per_patient(valid)
-    std = standardise_observations(parsed.join(latest.select("doc_id"), "doc_id", "left_semi"), concept_maps, ranges)
-    return refine(pivot_observations(latest, std))
+    return refine(latest_documents(docs, concept_maps, ranges))
 
 
 def bmi_value(weight_kg: Column, height_cm: Column) -> Column:
@@ -154,6 +194,32 @@ def formula_lms(sex_code: Column, age: Column) -> tuple[Column, Column, Column]:
     return lam, mu, sigma
 
 
+def table_lms(growth: DataFrame, most_rows: int = 10_000):
+    """LMS parameters from a growth reference: ``growth`` has ``sex_code, age`` (years), ``l, m, s``.
+
+    Between two listed ages the parameters lie on the line between theirs; at a listed age they are its own.
+    Below the first and above the last age of a sex, and for other sexes, they are null. References list some
+    hundred ages, so the table becomes a constant of the query; one with more than ``most_rows`` rows is an error.
+    """
+    points: dict = {}
+    rows = growth.select("sex_code", *[F.col(c).cast("double").alias(c) for c in ("age", "l", "m", "s")]).limit(most_rows + 1).collect()
+    if len(rows) > most_rows:
+        raise ValueError(f"a growth reference of more than {most_rows} rows")
+    for r in sorted(rows, key=lambda r: r.age):
+        points.setdefault(r.sex_code, []).append(F.struct(*[F.lit(r[c]).alias(c) for c in ("age", "l", "m", "s")]))
+
+    def parameters(sex_code: Column, age: Column) -> tuple[Column, ...]:
+        listed = F.lit(None).cast("array<struct<age:double,l:double,m:double,s:double>>")
+        for sex, entries in points.items():
+            listed = F.when(sex_code == sex, F.array(*entries)).otherwise(listed)
+        below = F.try_element_at(F.filter(listed, lambda p: p["age"] <= age), F.lit(-1))
+        above = F.get(F.filter(listed, lambda p: p["age"] >= age), 0)
+        share = F.when(above["age"] == below["age"], 0.0).otherwise((age - below["age"]) / (above["age"] - below["age"]))
+        return tuple(below[c] + share * (above[c] - below[c]) for c in ("l", "m", "s"))
+
+    return parameters
+
+
 def lms_centile(x: Column, lam: Column, mu: Column, sigma: Column) -> Column:
     """Centile of ``x`` under LMS parameters (Cole and Green, 1992)."""
     z = F.when(lam == 0, F.log(x / mu) / sigma).otherwise((F.pow(x / mu, lam) - 1) / (lam * sigma))

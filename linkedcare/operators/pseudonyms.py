@@ -19,26 +19,34 @@ from linkedcare.operators.quality import first_error
 from linkedcare.sources.feeds import FeedSpec
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """``df`` over as many partitions as the session runs tasks at once.
+#: Bytes of input that keep one task busy with encryption anyway.
+TASK_BYTES = 128 << 20
 
-    Encryption costs far more per row than moving the row, so rows are dealt
-    out evenly first, whatever their partitions were (one large Parquet row
-    group, a small upstream shuffle). Nothing runs before the result is used.
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` over all task slots if it is too small to fill them by itself; larger inputs stay as they are.
+
+    A table of a few megabytes often is a single Parquet row group, which one task would encrypt alone. The size
+    is Spark's own estimate from the plan; nothing runs for it.
     """
-    if df.isStreaming:
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) >= slots * TASK_BYTES:
         return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(slots)
 
 
 class Pseudonymiser:
-    """A key ring: versions to AES-SIV keys, and the version new pseudonyms use."""
+    """A key ring: versions to AES-SIV keys, and the version new pseudonyms use.
+
+    With ``spread_small``, small inputs are dealt over all task slots before encryption. Rows are never moved otherwise.
+    """
 
-    def __init__(self, spark: SparkSession, keys: dict[str, bytes], current: str, algorithm: str = "aes-siv"):
+    def __init__(self, spark: SparkSession, keys: dict[str, bytes], current: str, algorithm: str = "aes-siv", spread_small: bool = False):
         if current not in keys:
             raise ValueError(f"current key version {current!r} is not in the key ring")
         self.current = current
         self.algorithm = algorithm
+        self.spread_small = spread_small
         self._keys = {v: siv.SivKey(spark, k) for v, k in keys.items()}
 
     @property
@@ -59,7 +67,7 @@ class Pseudonymiser:
         """
         sources = sources or {}
         jobs = [(sources.get(c, F.col(c)), c, self.constants(label, version)) for c, label in columns.items()]
-        return siv.encrypt_columns(spread_for_cpu(df), jobs)
+        return siv.encrypt_columns(spread_small_input(df) if self.spread_small else df, jobs)
 
     def reidentify(self, df: DataFrame, column: str, label: str, plaintext: str = "plaintext",
                    version: str = "key_version") -> DataFrame:

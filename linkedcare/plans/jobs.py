@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, cohort, identity, intake, linkage, pseudonyms, quality, terminology
-from linkedcare.session import fresh_folder, job_folder
+from linkedcare.session import fresh_folder
 from linkedcare.sources import terminology_files
 from linkedcare.sources.feeds import GP_FEED, SFT_FEED, complete_flag, with_null_tokens
 from linkedcare.sources.tables import read_table
@@ -39,7 +39,7 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def key_ring(spark: SparkSession, current: str = COHORT_KEY_VERSION) -> pseudonyms.Pseudonymiser:
-    return pseudonyms.Pseudonymiser(spark, DEV_KEYS, current)
+    return pseudonyms.Pseudonymiser(spark, DEV_KEYS, current, spread_small=True)
 
 
 # ---------------------------------------------------------------- feeds and quality
@@ -502,7 +502,7 @@ def upsert_ledger(spark, tables_dir):
 def ingest_reference_files(spark, tables_dir):
     """Arrived files promoted to bronze, once per content, with the outcome of each arrival: skipped, rejected, duplicate or promoted."""
     out = intake.promote_files(_t(spark, tables_dir, "landing_events"), _t(spark, tables_dir, "ingest_ledger"),
-                               job_folder(spark, "reference-files", tables_dir, "landing_events"))
+                               fresh_folder(spark, "reference-files"))
     return out.select("event_id", "outcome", "dataset_key", "file_name", "bronze_key", "checksum")
 
 

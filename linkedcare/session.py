@@ -56,18 +56,3 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def job_folder(spark: SparkSession, job: str, tables_dir: str, table: str) -> str:
-    """The folder where ``job`` keeps its state between runs over one table.
-
-    A table is known by its path and its oldest file, so it may grow between runs. One that was replaced
-    gets a new folder, and the job starts again.
-    """
-    import hashlib
-
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{table}*.parquet")
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = [f for s in fs.globStatus(pattern) or [] for f in fs.listStatus(s.getPath())]
-    oldest = min(((f.getModificationTime(), f.getPath().toString(), f.getLen()) for f in found), default=())
-    return f"{checkpoint_root(spark)}/{job}-{hashlib.sha256(repr((tables_dir, oldest)).encode()).hexdigest()[:12]}"

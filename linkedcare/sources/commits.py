@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ class CommitLog:
         last = {r.key: Commit(*r) for r in sorted(rows, key=lambda r: r.at)}
         return sorted(last.values(), key=lambda c: c.at)
 
-    def read(self, output: str, schema: str) -> DataFrame:
+    def read(self, output: str, schema: str | StructType) -> DataFrame:
         """All committed rows of ``output``."""
         folders = [c.outputs[output] for c in self.commits() if output in c.outputs]
         if not folders:

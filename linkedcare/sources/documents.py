@@ -41,8 +41,8 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     ``value``. Extra properties are allowed. One bad observation invalidates the
     whole document.
     """
-    v = F.try_parse_json(F.col("body"))
-    out = docs.withColumn("v", v)
+    # Exploding a list of one keeps Spark from moving filters below the parser, where each term would parse again.
+    out = docs.select("*", F.explode(F.array(F.try_parse_json("body"))).alias("v"))
     v = F.col("v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     obs_type = _type(v, "$.observations")

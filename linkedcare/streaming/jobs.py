@@ -3,9 +3,11 @@
 Each job reads one table as a file stream (a new file in the folder is a new
 arrival; ``maxFilesPerTrigger`` 1 handles arrivals one at a time, in
 modification order), processes each micro-batch with the batch operators in
-``foreachBatch``, checkpoints progress, and writes per-batch snapshots named by
-batch id. Runs use ``trigger(availableNow=True)`` and return the resulting
-table. Checkpoints and outputs live under ``spark.checkpoint.dir``.
+``foreachBatch``, checkpoints progress, and commits its outputs under the batch id.
+A run ends when it has handled all that has arrived, and returns the resulting
+table. Checkpoints and outputs live in ``run_dir``: a scheduled job passes the
+same folder each time and goes on where its last run ended. Without it a run
+starts anew, in a folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, identity, intake
-from linkedcare.session import job_folder
+from linkedcare.session import fresh_folder
 from linkedcare.sources.commits import CommitLog
 from linkedcare.sources.feeds import GP_FEED
 from linkedcare.sources.tables import read_table
-from linkedcare.streaming import ledger, state
+from linkedcare.streaming import ledger
 from linkedcare.streaming.files import copy_to_store
 from linkedcare.streaming.sequence import numbered_pieces
 
@@ -59,20 +61,20 @@ def stream_feed(spark: SparkSession, tables_dir: str, run_dir: str | None = None
     """GP feed files as they arrive, each once, into canonical patient rows.
 
     Each micro-batch canonicalises its files (first valid line per identifier
-    per file) and writes them under its batch id. The table is read back with
+    per file) and commits them under its batch id. The table is read back with
     the same rule, so a file split across arrivals still yields one row per key.
     """
-    run_dir = run_dir or job_folder(spark, "stream-feed", tables_dir, "gp_feed")
-    out = f"{run_dir}/canonical"
+    run_dir = run_dir or fresh_folder(spark, "stream-feed")
+    log = CommitLog(spark, run_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = canonical.canonicalise(batch, GP_FEED)
-        lines = batch.select(F.col("row_id").alias("source_row_id"), F.col("line_no").alias("_line"))
-        rows = rows.join(lines, "source_row_id")
-        state.write_snapshot(rows, out, batch_id)
+    def canonical_rows(lines: DataFrame) -> DataFrame:
+        rows = canonical.canonicalise(lines, GP_FEED)
+        return rows.join(lines.select(F.col("row_id").alias("source_row_id"), F.col("line_no").alias("_line")), "source_row_id")
 
-    _run(table_stream(spark, tables_dir, "gp_feed"), handle, f"{run_dir}/checkpoint", "stream_feed")
-    rows = spark.read.parquet(out)
+    stream = table_stream(spark, tables_dir, "gp_feed")
+    _run(stream, lambda batch, batch_id: log.commit(f"batch {batch_id}", {"canonical": log.write(canonical_rows(batch), "canonical")}),
+         f"{run_dir}/checkpoint", "stream_feed")
+    rows = log.read("canonical", canonical_rows(spark.createDataFrame([], stream.schema)).schema)
     cols = ["given_name", "family_name", "date_of_birth", "postcode", "sex", "height_cm", "weight_kg", "source_row_id"]
     kept = rows.groupBy("feed_file", "nhs_number").agg(
         F.min_by(F.struct(*cols), F.struct("_line", "source_row_id")).alias("r"))
@@ -86,7 +88,7 @@ def stream_file_intake(spark: SparkSession, tables_dir: str, run_dir: str | None
     Promoted files are copied to ``<run_dir>/store/bronze/...`` before the batch's decisions are committed. The
     ledger follows from the initial one and all decisions.
     """
-    run_dir = run_dir or job_folder(spark, "stream-intake", tables_dir, "landing_events")
+    run_dir = run_dir or fresh_folder(spark, "stream-intake")
     log = CommitLog(spark, run_dir)
     initial = read_table(spark, tables_dir, "ingest_ledger")
     stream = table_stream(spark, tables_dir, "landing_events")
@@ -124,7 +126,7 @@ def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None =
     written. A run ends when all batches that the table held at its start are done; the next run with the same
     ``run_dir`` goes on at the first unfinished one. New ids are greater than all earlier ones.
     """
-    run_dir = run_dir or job_folder(spark, "stream-matching", tables_dir, "match_requests")
+    run_dir = run_dir or fresh_folder(spark, "stream-matching")
     log = CommitLog(spark, run_dir)
     requests = read_table(spark, tables_dir, "match_requests")
     index = read_table(spark, tables_dir, "patient_index").select(*[f.split()[0] for f in INDEX_FIELDS.split(", ")])
@@ -151,37 +153,28 @@ def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None =
     return log.read("results", MATCHED_FIELDS).select("request_id", "batch_id", "outcome", "matched")
 
 
+BMI_FIELDS = ("patient_id bigint, bmi decimal(5,2), bmi_category string, bmi_calculation_time timestamp, "
+              "received_at timestamp, doc_id bigint")
+
+
 def stream_documents_to_bmi(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Derived BMI rows kept current as documents arrive; the latest valid document per patient wins.
 
-    State is the refined table with the winning document's arrival time and id;
-    each batch merges its patients into it and re-derives only those patients.
+    Each batch writes one row for every patient it holds. Of a patient's rows the one from the latest
+    document counts, whichever batch brought it, so batches rewrite nothing.
     """
-    run_dir = run_dir or job_folder(spark, "stream-bmi", tables_dir, "patient_documents")
+    run_dir = run_dir or fresh_folder(spark, "stream-bmi")
+    log = CommitLog(spark, run_dir)
     maps = read_table(spark, tables_dir, "concept_maps")
     ranges = read_table(spark, tables_dir, "observation_ranges")
-    refined_root, derived_root = f"{run_dir}/refined", f"{run_dir}/derived"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = clinical.valid_documents(batch)
-        latest = clinical.latest_per_patient(docs)
-        parsed = clinical.parse_documents(batch).where("valid").join(latest.select("doc_id"), "doc_id", "left_semi")
-        std = clinical.standardise_observations(parsed, maps, ranges)
-        fresh = clinical.refine(clinical.pivot_observations(latest, std)).join(
-            latest.select("patient_id", "received_at", "doc_id"), "patient_id")
-        empty = fresh.limit(0)
-        previous = state.previous_snapshot(spark, refined_root, batch_id, empty)
-        merged = previous.unionByName(fresh)
-        winner = merged.groupBy("patient_id").agg(F.max_by(F.struct(*merged.columns), F.struct("received_at", "doc_id"))
-                                                  .alias("r")).select("r.*")
-        state.write_snapshot(winner, refined_root, batch_id)
-        changed = fresh.select("patient_id").distinct()
-        refined_now = spark.read.parquet(state.snapshot_path(refined_root, batch_id))
-        derived_new = clinical.derive_bmi(refined_now.join(changed, "patient_id", "left_semi"), ranges, AS_OF)
-        derived_prev = state.previous_snapshot(spark, derived_root, batch_id, derived_new.limit(0))
-        derived = derived_prev.join(changed, "patient_id", "left_anti").unionByName(derived_new)
-        state.write_snapshot(derived, derived_root, batch_id)
+        latest = spark.read.parquet(log.write(clinical.latest_documents(batch, maps, ranges), "latest"))
+        derived = clinical.derive_bmi(clinical.refine(latest), ranges, AS_OF)
+        rows = derived.join(latest.select("patient_id", "received_at", "doc_id"), "patient_id")
+        log.commit(f"batch {batch_id}", {"derived": log.write(rows.select(*[f.split()[0] for f in BMI_FIELDS.split(", ")]), "derived")})
 
     _run(table_stream(spark, tables_dir, "patient_documents"), handle, f"{run_dir}/checkpoint", "stream_documents_to_bmi")
-    final = state.previous_snapshot(spark, derived_root, None, None)
-    return final.select("patient_id", "bmi", "bmi_category", "bmi_calculation_time")
+    rows = log.read("derived", BMI_FIELDS).groupBy("patient_id").agg(
+        F.max_by(F.struct("bmi", "bmi_category", "bmi_calculation_time"), F.struct("received_at", "doc_id")).alias("r"))
+    return rows.select("patient_id", "r.*")
