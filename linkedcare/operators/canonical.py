@@ -75,22 +75,6 @@ def canonicalise(lines: DataFrame, spec: FeedSpec, scope: tuple[str, ...] = ("fe
     return kept.select(*scope, "r.*")
 
 
-def first_measured_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Per file and whitespace-free identifier, the first line whose measurements are absent or valid; cells as given.
-
-    ``lines`` have passed the feed's validation already.
-    """
-    cells = [c for value, unit, date, _ in MEASUREMENTS for c in (value, unit, date)]
-    ok = F.lit(True)
-    for measurement in MEASUREMENTS:
-        ok = ok & measurement_ok(*measurement)
-    rows = lines.withColumns({c: nullify_tokens(F.col(c)) for c in cells}).where(ok)
-    row = F.struct(*canonical_projection(spec), F.col("row_id").alias("source_row_id"))
-    first = rows.groupBy("feed_file", clean_identifier(F.col(spec.identifier)).alias("nhs_number")).agg(
-        F.min_by(row, F.struct("line_no", "row_id")).alias("r"))
-    return first.select("feed_file", "nhs_number", F.col("r").dropFields("nhs_number").alias("r")).select("feed_file", "nhs_number", "r.*")
-
-
 def find_conflicts(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Later valid lines whose fields differ from the kept line of their (file, identifier).
 

@@ -30,7 +30,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     is Spark's own estimate from the plan; nothing runs for it.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) >= slots * TASK_BYTES:
+    if df.isStreaming or int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) >= slots * TASK_BYTES:
         return df
     return df.repartition(slots)
 
@@ -107,12 +107,6 @@ def pseudonymise_feed(ps: Pseudonymiser, lines: DataFrame, spec: FeedSpec) -> tu
     return out, rejects
 
 
-def pseudonymise_canonical(ps: Pseudonymiser, patients: DataFrame) -> DataFrame:
-    """Canonical patients with their six identifying fields as pseudonyms; sex has the label ``gender``."""
-    labels = {c: c for c in ("nhs_number", "given_name", "family_name", "date_of_birth", "postcode")} | {"sex": "gender"}
-    return ps.pseudonymise(patients, labels).select(patients.columns)
-
-
 def hmac_master_id(spark: SparkSession, df: DataFrame, key: bytes, column: str = "nhs_number",
                    out: str = "master_id") -> DataFrame:
     """Permanent join key: hex HMAC-SHA256 of the valid whitespace-free identifier, else null."""

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkedcare.operators import canonical, clinical, cohort, identity, intake, linkage, pseudonyms, quality, terminology
+from linkedcare.operators import canonical, clinical, cohort, deprivation, identity, intake, linkage, pseudonyms, quality, terminology
+from linkedcare.plans import feed_runs
 from linkedcare.session import fresh_folder
-from linkedcare.sources import terminology_files
+from linkedcare.sources import archives, terminology_files
+from linkedcare.sources.commits import CommitLog
 from linkedcare.sources.feeds import GP_FEED, SFT_FEED, complete_flag, with_null_tokens
 from linkedcare.sources.tables import read_table
 
@@ -138,11 +140,10 @@ def resolve_patients(spark, tables_dir):
 
 
 def gp_feed_to_canonical(spark, tables_dir):
-    """GP lines of cohort members through validation and pseudonymisation to canonical patients."""
-    ids = cohort.cohort_identifiers(_t(spark, tables_dir, "list_files"))
-    kept = cohort.filter_to_cohort(_t(spark, tables_dir, "gp_feed"), ids)
-    valid, _ = quality.validate_records(kept, GP_FEED)
-    return pseudonyms.pseudonymise_canonical(key_ring(spark), canonical.first_measured_lines(valid, GP_FEED))
+    """GP lines of cohort members through every layer in one run, to canonical patients."""
+    members = cohort.cohort_identifiers(_t(spark, tables_dir, "list_files"))
+    log = CommitLog(spark, fresh_folder(spark, "gp-run"))
+    return feed_runs.canonical_from_gp_lines(_t(spark, tables_dir, "gp_feed"), members, key_ring(spark), log, "run")
 
 
 # ---------------------------------------------------------------- cohorts
@@ -506,6 +507,21 @@ def ingest_reference_files(spark, tables_dir):
     return out.select("event_id", "outcome", "dataset_key", "file_name", "bronze_key", "checksum")
 
 
+DIRECTORY_COLUMNS = ["pcd", "grid_east", "grid_north", "area_code", "rank", "ended", "place"]
+
+
+def read_zip_member(spark, tables_dir):
+    """Records of the archived postcode directories, and one row with the problem for each that can't be read."""
+    return archives.read_archived_records(_t(spark, tables_dir, "reference_archives"), DIRECTORY_COLUMNS)
+
+
+def attach_deprivation(spark, tables_dir):
+    """Small area and deprivation decile of each verified patient's postcode."""
+    received = _t(spark, tables_dir, "reference_archives").select("archive_id", "received_at")
+    records = read_zip_member(spark, tables_dir).where("problem is null").join(received, "archive_id")
+    return deprivation.attach_deprivation(_t(spark, tables_dir, "patient_index").where("verified"), records)
+
+
 def land_files(spark, tables_dir):
     """Arrived reference files stored anew, as if downloaded now: source and name from the key, dated by arrival."""
     ev = intake.parse_landing_paths(_t(spark, tables_dir, "landing_events")).where("is_reference")

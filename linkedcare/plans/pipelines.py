@@ -2,7 +2,7 @@
 
 Each takes an input tables folder and an output folder. Tables are written as
 Parquet snapshots into a new folder per run; a run fails if its outputs exist, and
-replaces nothing. "append" and "upsert" produce the next snapshot from the previous one.
+replaces nothing. Tables that grow from run to run are kept by commit records (see ``feed_runs``).
 """
 
 from __future__ import annotations
@@ -14,17 +14,12 @@ from pyspark.sql import functions as F
 
 from linkedcare.operators import canonical, clinical, cohort, identity, intake, pseudonyms, quality
 from linkedcare.plans import jobs
+from linkedcare.plans.feed_runs import derive_changed
+from linkedcare.sources.commits import CommitLog
 from linkedcare.sources.feeds import FeedSpec, GP_FEED, SFT_FEED, write_feed_files
 from linkedcare.sources.tables import read_table
 
 
-def upsert(previous: DataFrame | None, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``changes`` replace rows of ``previous`` with the same keys; others are kept."""
-    if previous is None:
-        return changes
-    return previous.join(changes.select(*keys), keys, "left_anti").unionByName(changes, allowMissingColumns=True)
-
-
 def conform_feed(spark: SparkSession, tables_dir: str, out_dir: str, spec: FeedSpec = GP_FEED) -> DataFrame:
     """Cohort-filter a feed and write kept lines per input file with the original header.
 
@@ -83,15 +78,16 @@ def pseudonymise_feed(spark: SparkSession, tables_dir: str, out_dir: str, run_ts
 
 
 def canonicalise_feed(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dt.datetime,
-                      spec: FeedSpec = GP_FEED, previous: str | None = None) -> DataFrame:
-    """Append canonical rows (with created_at and updated_at) to the canonical table; report conflicts."""
-    lines = read_table(spark, tables_dir, f"{spec.name}_feed")
+                      spec: FeedSpec = GP_FEED) -> DataFrame:
+    """Add this run's canonical rows (with created_at and updated_at) and conflicts to the tables under ``out_dir``.
+
+    Earlier runs' files stay as they are. A run repeated with the same time replaces its own rows.
+    """
+    lines, log = read_table(spark, tables_dir, f"{spec.name}_feed"), CommitLog(spark, f"{out_dir}/{spec.name}")
     rows = canonical.canonicalise(lines, spec).withColumns(
         {"created_at": F.lit(run_ts).cast("timestamp"), "updated_at": F.lit(run_ts).cast("timestamp")})
-    table = rows if previous is None else spark.read.parquet(previous).unionByName(rows, allowMissingColumns=True)
-    table.write.parquet(f"{out_dir}/canonical")
-    canonical.find_conflicts(lines, spec).write.parquet(f"{out_dir}/conflicts")
-    return spark.read.parquet(f"{out_dir}/canonical")
+    log.commit(run_ts.isoformat(), {"canonical": log.write(rows, "canonical"), "conflicts": log.write(canonical.find_conflicts(lines, spec), "conflicts")})
+    return log.read("canonical", rows.schema)
 
 
 def match_patients(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -135,19 +131,9 @@ def documents_to_bmi(spark: SparkSession, tables_dir: str, out_dir: str, run_ts:
                                        read_table(spark, tables_dir, "observation_ranges"))
     refined = refined.withColumns({"created_at": F.lit(run_ts).cast("timestamp"),
                                    "updated_at": F.lit(run_ts).cast("timestamp")})
-    refined.write.parquet(f"{out_dir}/refined")
-    derived = derive_changed(spark, f"{out_dir}/refined", tables_dir, None, dt.datetime.min)
-    derived.write.parquet(f"{out_dir}/derived")
-    return spark.read.parquet(f"{out_dir}/derived")
-
-
-def derive_changed(spark: SparkSession, refined_path: str, tables_dir: str, derived_path: str | None,
-                   since: dt.datetime) -> DataFrame:
-    """Derived rows for refined patients updated strictly after ``since``, upserted into the derived table."""
-    changed = spark.read.parquet(refined_path).where(F.col("updated_at") > F.lit(since))
-    new = clinical.derive_bmi(changed, read_table(spark, tables_dir, "observation_ranges"), jobs.AS_OF)
-    previous = spark.read.parquet(derived_path) if derived_path else None
-    return upsert(previous, new, ["patient_id"])
+    refined.withColumn("updated_on", F.to_date("updated_at")).write.partitionBy("updated_on").parquet(f"{out_dir}/refined")
+    return derive_changed(spark.read.parquet(f"{out_dir}/refined"), read_table(spark, tables_dir, "observation_ranges"),
+                          CommitLog(spark, f"{out_dir}/derived"), jobs.AS_OF)
 
 
 def upsert_ledger(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: dt.datetime) -> DataFrame:

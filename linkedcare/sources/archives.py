@@ -72,3 +72,55 @@ def read_zip_members(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """
     spread = archives.select("path", "member").repartition("path")
     return spread.mapInArrow(_reader(encoding), "path string, member string, line_no long, line string")
+
+
+def _record_reader(columns: list[str], encoding: str):
+    def read(batches):
+        import csv
+        import io
+        import zipfile
+        import zlib
+
+        import pyarrow as pa
+
+        schema = pa.schema([("archive_id", pa.int64()), ("record_no", pa.int64()), ("problem", pa.string()), *((c, pa.string()) for c in columns)])
+
+        def problem(archive, member):
+            """Why the member can't be used; reads it through once, so that nothing is given out of a damaged one."""
+            if member not in archive.namelist():
+                return "no such member"
+            with archive.open(member) as stream:
+                size = sum(map(len, iter(lambda: stream.read(1 << 20), b"")))
+            return None if size else "empty member"
+
+        for batch in batches:
+            for archive_id, member, content in zip(*(batch.column(c).to_pylist() for c in ("archive_id", "member", "content"))):
+                try:
+                    archive = zipfile.ZipFile(io.BytesIO(content or b""))
+                    reason = problem(archive, member)
+                except (zipfile.BadZipFile, zlib.error, EOFError):
+                    reason = "damaged archive"
+                rows = []
+                if reason:
+                    rows.append({"archive_id": archive_id, "problem": reason})
+                else:
+                    with archive.open(member) as stream:
+                        for n, record in enumerate(csv.DictReader(io.TextIOWrapper(stream, encoding=encoding, errors="replace", newline="")), start=1):
+                            rows.append({"archive_id": archive_id, "record_no": n, **{c: record.get(c) for c in columns}})
+                            if len(rows) == _BATCH_LINES:
+                                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                                rows = []
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+    return read
+
+
+def read_archived_records(archives: DataFrame, columns: list[str], encoding: str = "utf-8") -> DataFrame:
+    """Records of one CSV member per archive, by header name: archive_id, record_no (from 1), problem and ``columns``.
+
+    ``archives`` has ``archive_id``, the full name of the ``member`` (case counts, as in the archive) and
+    ``content``. A damaged or cut-off archive, and a missing or empty member, give one row with the ``problem``
+    and no record. Columns that a file lacks are null. Members are unpacked piece by piece.
+    """
+    fields = ", ".join(["archive_id long", "record_no long", "problem string", *(f"`{c}` string" for c in columns)])
+    rows = archives.select(archives["archive_id"].cast("long"), "member", "content").repartition("archive_id")
+    return rows.mapInArrow(_record_reader(columns, encoding), fields)

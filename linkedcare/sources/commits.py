@@ -47,10 +47,10 @@ class CommitLog:
         """An unused folder for one attempt at an output."""
         return f"{self.root}/data/{output}-{uuid.uuid4().hex[:16]}"
 
-    def write(self, rows: DataFrame, output: str) -> str:
-        """Write ``rows`` into a new folder, which counts once a record names it."""
+    def write(self, rows: DataFrame, output: str, by: str | None = None) -> str:
+        """Write ``rows`` into a new folder, which counts once a record names it; ``by`` names a column with a subfolder per value."""
         folder = self.new_folder(output)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=by)
         return folder
 
     def commit(self, key: str, outputs: dict[str, str], inputs: list[str] = (), notes: dict[str, str] | None = None) -> None:
