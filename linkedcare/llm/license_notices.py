@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from linkedcare.llm.texts import Words, map_texts, mixed
 from linkedcare.sources.tables import read_table
 
+#: What the licences of a family have in common.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.")
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the "
+    "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
 #: Licences (SPDX ids) and the notices by which texts name them.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -19,12 +28,14 @@ NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((f"{short}-{version}", GNU_NOTICE.format(name, version.removesuffix(".0"))) for short, name, version in (
+        ("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0"))),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
@@ -107,7 +118,7 @@ def find_notices(docs: DataFrame, notices: tuple = NOTICES, least_containment: f
             hashes, first = words.shingles(SHINGLE)
             found: list[list] = [[] for _ in texts]
             claims = []
-            for k, at in templates.near(hashes) if len(hashes) >= 1 << LEVELS else _short(templates, hashes):
+            for k, at in _near(templates, hashes, words.text_of[first]):
                 size = len(templates.sets[k])
                 region = np.arange(max(0, at - size), min(len(hashes), at + 2 * size))
                 region = region[words.text_of[first[region]] == words.text_of[first[at]]]
@@ -139,9 +150,16 @@ def _near_versions(texts: list, words: Words, first: int, stop: int) -> set[str]
     return {*_versions(texts[text][low:middle]), *_versions(texts[text][middle:high])[:1]}
 
 
-def _short(templates: _Templates, hashes: np.ndarray) -> set[tuple[int, int]]:
-    """Every notice at every place, for batches with fewer shingles than the longest window."""
-    return {(k, at) for k in range(len(templates.names)) for at in range(len(hashes))}
+def _near(templates: _Templates, hashes: np.ndarray, text_of: np.ndarray) -> set[tuple[int, int]]:
+    """(notice, shingle) for every window that meets a notice. Fillers part the texts, so no text sees its neighbours."""
+    if not len(hashes):
+        return set()
+    width = 1 << LEVELS
+    place = np.arange(len(hashes)) + width * text_of
+    apart = mixed(np.arange(place[-1] + 1 + width, dtype=np.uint64) % np.uint64(width) + np.uint64(1))
+    shingle = np.full(len(apart), -1)
+    apart[place], shingle[place] = hashes, np.arange(len(hashes))
+    return {(k, int(shingle[at])) for k, at in templates.near(apart) if shingle[at] >= 0}
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

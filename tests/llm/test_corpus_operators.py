@@ -211,6 +211,43 @@ def test_license_notices_with_other_punctuation_and_versions(spark):
         assert [got.get(k) for k in range(len(texts))] == list(wanted.values())
 
 
+GNU = ("This {} is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {} Public License as published by\n * the Free "
+       "Software Foundation{} either version {} of the License, or\n * (at your option) any later version.")
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+THIRD = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_licenses_of_one_family_are_told_apart(spark):
+    wanted = {GNU.format("program", ";", "General", ";", "2"): "GPL-2.0", GNU.format("program", ":", "General", ",", "3"): "GPL-3.0",
+              GNU.format("library", ";", "Lesser General", ";", "2.1"): "LGPL-2.1", GNU.format("library", ";", "Lesser General", ";", "3"): "LGPL-3.0",
+              GNU.format("program", ":", "Affero General", ",", "3"): "AGPL-3.0", BSD: "BSD-2-Clause", BSD + THIRD: "BSD-3-Clause"}
+    for around in ("", prose(19, 50)):
+        got = {r.doc_id: r.license for r in license_notices.find_notices(frame(spark, [f"{around}\n{t}\n{around}" for t in wanted])).collect()}
+        assert got == dict(enumerate(wanted.values()))
+
+
+def test_a_notice_is_found_whatever_stands_beside_its_text():
+    notice, alone = "Licensed under the MIT License", license_notices._Templates(license_notices.NOTICES)
+    for texts in ([notice], [notice, "a b"], ["x", notice, prose(3, 30)], [notice] * 3):
+        words = license_notices.Words(texts, bare=True)
+        hashes, first = words.shingles(license_notices.SHINGLE)
+        found = license_notices._near(alone, hashes, words.text_of[first])
+        per_text = [{(k, at - int(np.flatnonzero(words.text_of[first] == n)[0])) for k, at in found if words.text_of[first][at] == n}
+                    for n, text in enumerate(texts) if text == notice]
+        assert per_text[0] and all(p == per_text[0] for p in per_text)
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "If a train with Anna leaves at 30 km from the town and Anna walks 12 km then how far is the train from 30 km"
     other = question.replace("Anna", "Boris").replace("30", "77").replace("12", "5")
