@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkedcare.llm.texts import ODD, Words, by_value, map_texts, mixed
+from linkedcare.llm.texts import ODD, Words, by_value, map_texts, mixed, saved
 from linkedcare.sources.tables import read_table
 
 BUCKET_BITS = 18
@@ -153,19 +153,21 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, keep: list[str], text_c
                      by_value(_score, weights))
 
 
-def labelled_texts(docs: DataFrame, label: Column, per_label: int, characters: int, longest: int = 200_000) -> list:
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int, characters: int, longest: int = 200_000) -> list:
     """Rows (text, label) to learn from: about ``per_label`` texts of each label, and about ``characters`` of it in all.
 
-    Which ones is decided by a hash of the text over the whole table. Texts of more than ``longest``
-    characters are no examples; so the size of the result is bounded whatever the table holds.
+    ``docs`` have doc_id and text, ``labels`` doc_id and label. Which texts are taken is decided by a hash of them
+    over the whole table. Texts of more than ``longest`` characters are no examples; so the size of the result is
+    bounded whatever the table holds. Only sizes and hashes are joined with the labels, and then the few chosen ids
+    with the texts.
     """
-    rows = docs.select("text", label.alias("label"), F.length("text").alias("size")).where(
-        (F.col("size") > 0) & (F.col("size") <= longest) & F.col("label").isNotNull())
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    sizes = docs.select("doc_id", F.length("text").alias("size"), F.pmod(F.xxhash64("text"), F.lit(1_000_003)).alias("place"))
+    rows = saved(sizes.where((F.col("size") > 0) & (F.col("size") <= longest)).join(labels.where("label is not null"), "doc_id"), "labelled")
     chosen = F.lit(False)
     for value, n, size in rows.groupBy("label").agg(F.count("*"), F.sum("size")).collect():
-        chosen = chosen | ((F.col("label") == value) & (place <= int(1_000_003 * min(1.0, per_label / n, characters / size))))
-    return sorted(tuple(r) for r in rows.where(chosen).select("text", "label").distinct().collect())
+        chosen = chosen | ((F.col("label") == value) & (F.col("place") <= int(1_000_003 * min(1.0, per_label / n, characters / size))))
+    texts = docs.join(F.broadcast(rows.where(chosen).select("doc_id", "label")), "doc_id").select("text", "label")
+    return sorted(set(map(tuple, texts.collect())))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, per_label: int = 3000, characters: int = 12_000_000) -> DataFrame:
@@ -176,6 +178,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str, per_label: int = 300
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    sample = labelled_texts(docs.where(~F.col("held_out")).join(labels, "doc_id"), F.col("toxic"), per_label, characters)
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    sample = labelled_texts(docs.where(~F.col("held_out")), labels, per_label, characters)
     return score_toxicity(docs, fit_sentences([r[0] for r in sample], [r[1] for r in sample]), ["doc_id", "held_out"])
