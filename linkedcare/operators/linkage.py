@@ -150,12 +150,37 @@ def _blocked(keyed: DataFrame, prefix: str) -> DataFrame:
                            *[F.col(c).alias(prefix + c) for c in ("rec_id",) + _KEY_COLUMNS])
 
 
+#: Records of one side of a block that meet those of the other side in one task.
+BLOCK_ROWS = 5_000
+
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every left record with every right one of the same ``_rule`` and ``_key``.
+
+    A block with more than ``BLOCK_ROWS`` records on a side is cut into parts on that side, and each part
+    meets each part of the other side on its own. So a common name with a default birth date spreads over
+    many tasks, and every pair still meets once.
+    """
+    sizes = (left.groupBy("_rule", "_key").agg(F.count("*").alias("l_n"))
+             .join(right.groupBy("_rule", "_key").agg(F.count("*").alias("r_n")), ["_rule", "_key"])
+             .where((F.col("l_n") > BLOCK_ROWS) | (F.col("r_n") > BLOCK_ROWS))
+             .select("_rule", "_key", *[F.ceil(F.col(f"{side}_n") / BLOCK_ROWS).cast("int").alias(f"{side}_parts") for side in "lr"]))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        parts = {side: F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other)}
+        return rows.join(sizes, ["_rule", "_key"], "left").withColumns({
+            f"_{own}": F.pmod(F.xxhash64(f"{own}_rec_id"), parts[own]).cast("int"),
+            f"_{other}": F.explode(F.sequence(F.lit(0), parts[other] - 1))}).drop("l_parts", "r_parts")
+
+    return dealt(left, "l", "r").join(dealt(right, "r", "l"), ["_rule", "_key", "_l", "_r"]).drop("_l", "_r")
+
+
 def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Blocked pairs of left and right records, each pair once, under the first rule that finds it.
 
     Columns: ``rule`` (name), ``l_rec_id``, ``r_rec_id`` and both sides' level keys.
     """
-    joined = _blocked(with_level_keys(left), "l_").join(_blocked(with_level_keys(right), "r_"), ["_rule", "_key"])
+    joined = _meet(_blocked(with_level_keys(left), "l_"), _blocked(with_level_keys(right), "r_"))
     first = F.lit(True)
     keep = F.lit(False)
     for i, (_, parts) in enumerate(BLOCKING_RULES):

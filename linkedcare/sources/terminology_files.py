@@ -6,8 +6,20 @@ others; ``unreadable_resources`` lists those that no loader can use. Text is nev
 
 from __future__ import annotations
 
+import json
+import sys
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# Worker functions here need only pyarrow and the standard library; ship them by value so
+# executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _text(v: Column, path: str) -> Column:
@@ -24,58 +36,107 @@ def _of_type(resources: DataFrame, kind: str) -> DataFrame:
     return parsed.where(F.schema_of_variant("v").startswith("OBJECT") & (_text(F.col("v"), "$.resourceType") == kind))
 
 
-def unreadable_resources(resources: DataFrame) -> DataFrame:
-    """(resource_id, reason) of bodies that are no JSON object, and of observation definitions without an id."""
-    v = F.col("v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    nameless = (_text(v, "$.resourceType") == "ObservationDefinition") & _text(v, "$.id").isNull()
-    reason = F.when(~is_object, "not a JSON object").when(nameless, "observation definition without id")
-    return (resources.select("resource_id", F.try_parse_json("body").alias("v"))
-            .select("resource_id", reason.alias("reason")).where("reason is not null"))
+def _text_of(value) -> str | None:
+    """A JSON value as text; null for lists and objects."""
+    if isinstance(value, str):
+        return value if value.isascii() else value.encode("utf-8", "replace").decode()
+    return None if value is None or isinstance(value, (list, dict)) else json.dumps(value)
 
 
-def load_code_systems(resources: DataFrame) -> DataFrame:
-    """One row per concept of each ``CodeSystem``, parents before their children, with parent and depth.
+def _entries(parent, name: str) -> list[dict]:
+    """The objects listed under ``name``; none where ``parent`` has no such list."""
+    listed = parent.get(name) if isinstance(parent, dict) else None
+    return [e for e in listed if isinstance(e, dict)] if isinstance(listed, list) else []
+
+
+def _parsed(body: str | None) -> dict | None:
+    try:
+        resource = json.loads(body or "")
+    except (ValueError, RecursionError):
+        return None
+    return resource if isinstance(resource, dict) else None
 
-    Concepts nest to any depth, which column expressions cannot follow, so each resource is walked in a task.
+
+def _flattened(resources: DataFrame, walk: Callable[[dict | None], Iterator[tuple]], fields: str) -> DataFrame:
+    """``resource_id`` and the ``fields`` of every tuple that ``walk`` makes of a parsed body (None if it is no JSON object).
+
+    Bodies are parsed in tasks, as Spark's own parser gives up on resources of some 100 MB. Rows leave in batches.
     """
-    def flatten(batches):
-        import json
+    schema = StructType.fromDDL(f"resource_id long, {fields}")
+    target = to_arrow_schema(schema)
 
+    def run(batches):
         import pyarrow as pa
 
-        schema = pa.schema([("resource_id", pa.int64()), ("ordinal", pa.int64()), ("code_system", pa.string()),
-                            ("code", pa.string()), ("display", pa.string()), ("parent_code", pa.string()), ("depth", pa.int32())])
         for batch in batches:
-            for resource_id, body in zip(batch.column("resource_id").to_pylist(), batch.column("body").to_pylist()):
-                system = json.loads(body)
-                rows, left = [], [(c, None, 0) for c in reversed(system.get("concept") or [])]
-                while left:
-                    concept, parent, depth = left.pop()
-                    code = concept.get("code")
-                    rows.append({"resource_id": resource_id, "ordinal": len(rows), "code_system": system.get("url"), "code": code,
-                                 "display": concept.get("display"), "parent_code": parent, "depth": depth})
-                    left += [(c, code, depth + 1) for c in reversed(concept.get("concept") or [])]
-                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+            for resource_id, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                rows = walk(_parsed(body.as_py()))
+                while part := list(islice(rows, 50_000)):
+                    columns = [[resource_id] * len(part), *zip(*part)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
+
+    return resources.select(F.col("resource_id").cast("long"), "body").mapInArrow(run, schema)
 
-    return _of_type(resources, "CodeSystem").select(F.col("resource_id").cast("long"), "body").mapInArrow(
-        flatten, "resource_id long, ordinal long, code_system string, code string, display string, parent_code string, depth int")
+
+def _problems(resource: dict | None) -> Iterator[tuple]:
+    if resource is None:
+        yield ("not a JSON object",)
+    elif resource.get("resourceType") == "ObservationDefinition" and _text_of(resource.get("id")) is None:
+        yield ("observation definition without id",)
+    else:
+        for name in {"CodeSystem": ["concept"], "ConceptMap": ["group"]}.get(resource.get("resourceType"), []):
+            listed = resource.get(name, [])
+            if not isinstance(listed, list) or not all(isinstance(e, dict) for e in listed):
+                yield (f"{name} is no list of objects",)
+
+
+def unreadable_resources(resources: DataFrame) -> DataFrame:
+    """(resource_id, reason) of bodies that are no JSON object, observation definitions without an id, and misplaced lists."""
+    return _flattened(resources, _problems, "reason string")
+
+
+def _concepts(resource: dict | None) -> Iterator[tuple]:
+    if resource is None or resource.get("resourceType") != "CodeSystem":
+        return
+    system, ordinal = _text_of(resource.get("url")), 0
+    left = [(c, None, 0) for c in reversed(_entries(resource, "concept"))]
+    while left:
+        concept, parent, depth = left.pop()
+        code = _text_of(concept.get("code"))
+        yield ordinal, system, code, _text_of(concept.get("display")), parent, depth
+        ordinal += 1
+        left += [(c, code, depth + 1) for c in reversed(_entries(concept, "concept"))]
+
+
+def load_code_systems(resources: DataFrame) -> DataFrame:
+    """One row per concept of each ``CodeSystem``, parents before their children, with parent and depth (at any depth)."""
+    return _flattened(resources, _concepts, "ordinal long, code_system string, code string, display string, parent_code string, depth int")
+
+
+def _translations(resource: dict | None) -> Iterator[tuple]:
+    if resource is None or resource.get("resourceType") != "ConceptMap":
+        return
+    found = ((g, e, t) for g in _entries(resource, "group") for e in _entries(g, "element") for t in _entries(e, "target"))
+    for ordinal, (group, element, target) in enumerate(found):
+        yield (ordinal, _text_of(resource.get("url")), *map(_text_of, (
+            group.get("source"), element.get("code"), group.get("target"), target.get("code"), target.get("equivalence"))))
 
 
 def load_concept_maps(resources: DataFrame) -> DataFrame:
     """One row per target of each ``ConceptMap``, numbered through the whole map in listed order."""
-    def of_element(group: Column, element: Column) -> Column:
-        return F.transform(_list(element, "$.target"), lambda target: F.struct(
-            _text(group, "$.source").alias("source_system"), _text(element, "$.code").alias("source_code"),
-            _text(group, "$.target").alias("target_system"), _text(target, "$.code").alias("target_code"),
-            _text(target, "$.equivalence").alias("equivalence")))
+    return _flattened(resources, _translations, "ordinal long, map_id string, source_system string, source_code string, "
+                                                "target_system string, target_code string, equivalence string")
+
 
-    targets = F.flatten(F.transform(_list(F.col("v"), "$.group"), lambda group: F.flatten(
-        F.transform(_list(group, "$.element"), lambda element: of_element(group, element)))))
-    rows = _of_type(resources, "ConceptMap").select("resource_id", _text(F.col("v"), "$.url").alias("map_id"),
-                                                    F.posexplode(targets).alias("ordinal", "t"))
-    return rows.select("resource_id", F.col("ordinal").cast("long").alias("ordinal"), "map_id", "t.source_system",
-                       "t.source_code", "t.target_system", "t.target_code", "t.equivalence")
+def _rules(resource: dict | None) -> Iterator[tuple]:
+    if resource is None or resource.get("resourceType") != "ValueSet":
+        return
+    for number, rule in enumerate(_entries(resource.get("compose"), "include")):
+        concepts, filters = _entries(rule, "concept"), _entries(rule, "filter")
+        found = [("code", c.get("code")) for c in concepts]
+        found += [("is-a", f.get("value")) for f in filters if f.get("property") == "concept" and f.get("op") == "is-a"]
+        for kind, code in found if concepts or filters else [("system", None)]:
+            yield _text_of(resource.get("url")), number, kind, _text_of(rule.get("system")), _text_of(code)
 
 
 def load_value_set_rules(resources: DataFrame) -> DataFrame:
@@ -83,20 +144,13 @@ def load_value_set_rules(resources: DataFrame) -> DataFrame:
 
     A filter of another kind than a subtree of concepts names no members.
     """
-    def entry(kind: str, code: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), code.alias("code"))
-
-    rule = F.col("include")
-    listed = F.transform(_list(rule, "$.concept"), lambda c: entry("code", _text(c, "$.code")))
-    subtrees = F.transform(
-        F.filter(_list(rule, "$.filter"), lambda f: (_text(f, "$.property") == "concept") & (_text(f, "$.op") == "is-a")),
-        lambda f: entry("is-a", _text(f, "$.value")))
-    narrowed = (F.size(_list(rule, "$.concept")) > 0) | (F.size(_list(rule, "$.filter")) > 0)
-    entries = F.when(narrowed, F.concat(listed, subtrees)).otherwise(F.array(entry("system", F.lit(None).cast("string"))))
-    rules = _of_type(resources, "ValueSet").select("resource_id", _text(F.col("v"), "$.url").alias("value_set"),
-                                                   F.posexplode(_list(F.col("v"), "$.compose.include")).alias("rule", "include"))
-    return rules.select("resource_id", "value_set", "rule", _text(rule, "$.system").alias("code_system"),
-                        F.explode(entries).alias("e")).select("resource_id", "value_set", "rule", "e.kind", "code_system", "e.code")
+    return _flattened(resources, _rules, "value_set string, rule int, kind string, code_system string, code string")
+
+
+def unknown_codes(rules: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Rules that list a code, or the root of a subtree, which their code system doesn't have."""
+    known = concepts.select("code_system", "code").distinct()
+    return rules.where("kind <> 'system'").join(known, ["code_system", "code"], "left_anti").select(rules.columns)
 
 
 def load_observation_definitions(resources: DataFrame) -> DataFrame:

@@ -127,3 +127,12 @@ def test_held_out_accuracy_on_feed_tables(spark, data_dir):
     row = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("patient_id") == F.col("truth")).alias("hit")).first()
     assert row.n > 100
     assert row.hit / row.n >= 0.95, row
+
+
+def test_large_blocks_lose_no_pair(spark, monkeypatch):
+    """Made-up blocks: one of 70 x 50 records, one small, one with a single side."""
+    left = spark.createDataFrame([(k, 0, "hot") for k in range(70)] + [(100, 0, "b"), (101, 1, "b"), (102, 0, "alone")], "l_rec_id int, _rule int, _key string")
+    right = spark.createDataFrame([(k, 0, "hot") for k in range(50)] + [(200, 0, "b"), (201, 1, "b")], "r_rec_id int, _rule int, _key string")
+    monkeypatch.setattr(linkage, "BLOCK_ROWS", 8)
+    got = sorted((r._rule, r._key, r.l_rec_id, r.r_rec_id) for r in linkage._meet(left, right).collect())
+    assert got == sorted([(0, "hot", a, b) for a in range(70) for b in range(50)] + [(0, "b", 100, 200), (1, "b", 101, 201)])

@@ -210,3 +210,23 @@ def test_feed_to_canonical(spark, data_dir):
     opened = jobs.key_ring(spark).reidentify(jobs.key_ring(spark).reidentify(got, "nhs_number", "nhs_number", "id", "v1"), "sex", "gender", "plain_sex", "v2")
     assert {((r.feed_file, r.id), r.source_row_id, r.plain_sex) for r in opened.collect()} == {
         (key, row_id, lines[row_id].sex) for key, (_, row_id) in first.items()}
+
+
+def test_malformed_and_very_large_resources(spark):
+    """Made-up resources: misplaced values cost only themselves, and size costs nothing."""
+    large = {"resourceType": "CodeSystem", "url": "u", "concept": [{"code": str(k), "display": "d" * 400} for k in range(60_000)]}
+    bodies = [json.dumps(b) for b in (
+        large, {"resourceType": "CodeSystem", "url": "u", "concept": {"code": "x"}},
+        {"resourceType": "CodeSystem", "url": 5, "concept": [{"code": 7, "display": ["x"], "concept": {}}, "x", {"code": "\ud800"}]},
+        {"resourceType": "ConceptMap", "url": "m", "group": [{"element": [{"code": "a", "target": [{"code": "b"}, 3]}]}, None]},
+        {"resourceType": "ValueSet", "url": "v", "compose": {"include": [{"system": "u", "concept": [{"code": "1"}, {"code": "none"}]}]}})]
+    rows = spark.createDataFrame([*enumerate(bodies), (5, "[" * 100_000), (6, None)], "resource_id bigint, body string")
+    concepts = loaders.load_code_systems(rows)
+    assert {r.resource_id: r["count"] for r in concepts.groupBy("resource_id").count().collect()} == {0: 60_000, 2: 2}
+    assert [tuple(r) for r in concepts.where("resource_id = 2").collect()] == [(2, 0, "5", "7", None, None, 0), (2, 1, "5", "?", None, None, 0)]
+    assert [r.target_code for r in loaders.load_concept_maps(rows).collect()] == ["b"]
+    problems = {r.resource_id: r.reason for r in loaders.unreadable_resources(rows).collect()}
+    assert problems == {1: "concept is no list of objects", 2: "concept is no list of objects", 3: "group is no list of objects",
+                        5: "not a JSON object", 6: "not a JSON object"}
+    unknown = loaders.unknown_codes(loaders.load_value_set_rules(rows), concepts).collect()
+    assert [(r.value_set, r.kind, r.code) for r in unknown] == [("v", "code", "none")]
