@@ -59,10 +59,10 @@ def standardise_observations(parsed_valid: DataFrame, concept_maps: DataFrame, r
         F.col("code").alias("type"), F.col("target_code").alias("_mapped"))
     units = standard_units(ranges).where(F.col("code_system") == SNOMED).select(
         F.col("code").alias("snomed_code"), "std_unit")
-    o = obs.join(F.broadcast(mapping), "type", "left")
+    o = obs.join(mapping, "type", "left")
     snomed = (F.when(F.col("type_code_system") == SNOMED, F.col("type"))
               .when(F.col("type_code_system") == LOINC, F.col("_mapped")))
-    o = o.withColumn("snomed_code", snomed).join(F.broadcast(units), "snomed_code", "left")
+    o = o.withColumn("snomed_code", snomed).join(units, "snomed_code", "left")
     std = convert(F.col("value"), F.col("unit"), F.col("std_unit"))
     reason = (F.when(F.col("snomed_code").isNull(), "no_mapping")
               .when(F.col("std_unit").isNull(), "no_unit")
@@ -184,7 +184,7 @@ def formula_lms(sex_code: Column, age: Column) -> tuple[Column, Column, Column]:
 
     Male: L = -1.6, M = 15.2 + 0.28 * max(0, t - 5), S = 0.085.
     Female: L = -1.4, M = 15.0 + 0.30 * max(0, t - 5), S = 0.09. Other sexes: null.
-    Replace with a real reference table via :func:`table_lms` where one is licensed.
+    Pass a real reference through :func:`table_lms` where one is licensed.
     """
     older = F.greatest(age - 5, F.lit(0.0))
     male, female = sex_code == MALE, sex_code == FEMALE

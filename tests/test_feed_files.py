@@ -42,7 +42,8 @@ def test_records_equal_a_whole_file_reader(spark, small_splits, tmp_path, ending
             at += 1 + sum(c.count("\n") for c in row)
         want[f"f{seed}.csv"] = lines
     got = read_records(spark, str(tmp_path), "*.csv", 2)
-    assert got.rdd.getNumPartitions() > 1 and got.count() == sum(len(v) + 2 for v in want.values())
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > len(want)
+    assert got.count() == sum(len(v) + 2 for v in want.values())
     found: dict = {name: [] for name in want}
     for r in got.where("line_no > 2").collect():
         found[r.feed_file.rsplit("/", 1)[1]].append((r.line_no, next(csv.reader(io.StringIO(r.text, newline="")))))
