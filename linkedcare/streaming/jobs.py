@@ -137,7 +137,9 @@ def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None =
         due = sorted(r.number for r in numbers.collect())
         if not due:
             return
-        batch = identity.clean_requests(requests.where(F.col("batch_id").isin(due)), AS_OF).persist()
+        # The numbers stand only in the small first step, so that all batches share the generated code of the others.
+        raw = requests.where(F.col("batch_id").isin(due)).persist()
+        batch = identity.clean_requests(raw, AS_OF).persist()
         results, _ = identity.match_cleaned(batch, index.unionByName(log.read("newcomers", INDEX_FIELDS)), order="request_id")
         written = log.write(results.select(*[f.split()[0] for f in MATCHED_FIELDS.split(", ")], *identity.FIELD_MAP), "results")
         # Newcomers come from the written results, so that both have the same ids even if a task runs twice.
@@ -145,6 +147,7 @@ def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None =
             F.col("patient_ids")[0].alias("patient_id"), *[F.col(r).alias(i) for r, i in identity.FIELD_MAP.items()], F.lit(False).alias("verified"))
         outputs = {"results": written, "newcomers": log.write(added, "newcomers")}
         batch.unpersist()
+        raw.unpersist()
         for number in due:
             log.commit(str(number), outputs if number == due[-1] else {})
 
