@@ -119,10 +119,11 @@ INDEX_FIELDS = ("patient_id bigint, nhs_number string, date_of_birth string, pos
 MATCHED_FIELDS = "request_id bigint, batch_id bigint, outcome string, matched array<bigint>, patient_ids array<bigint>"
 
 
-def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None = None, batches_at_once: int = 1) -> DataFrame:
+def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None = None, batches_at_once: int = 8) -> DataFrame:
     """Request batches matched in order of ``batch_id`` against an index that grows with each batch's newcomers.
 
-    A micro-batch takes the next ``batches_at_once`` batches. Its results and newcomers count once both are
+    A micro-batch takes the next ``batches_at_once`` batches. How many makes no difference to the matches, as
+    newcomers are unverified and never match; with 1 each batch is committed on its own. Its results and newcomers count once both are
     written. A run ends when all batches that the table held at its start are done; the next run with the same
     ``run_dir`` goes on at the first unfinished one. New ids are greater than all earlier ones.
     """

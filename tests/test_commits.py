@@ -78,8 +78,8 @@ def test_matching_runs_batch_by_batch_and_resumes(spark, data_dir, tmp_path, mon
 
     monkeypatch.setattr(identity, "match_cleaned", fails_on_third)
     with pytest.raises(Exception, match="executor lost"):
-        streams.stream_matching(spark, tables, run_dir)
-    got = streams.stream_matching(spark, tables, run_dir)
+        streams.stream_matching(spark, tables, run_dir, batches_at_once=1)
+    got = streams.stream_matching(spark, tables, run_dir, batches_at_once=1)
     numbers = sorted({n for batch, _ in seen for n in batch})
     assert [batch for batch, _ in seen] == [{n} for n in numbers[:3] + numbers[2:]]
     sizes = [size for _, size in seen]
