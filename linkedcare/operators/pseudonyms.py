@@ -159,7 +159,8 @@ def audit_pseudonyms(spark: SparkSession, ps: Pseudonymiser, subject: DataFrame,
     under ``old``; ``collisions`` their difference; then the subject lines whose
     ``old`` pseudonym meets the other dataset's ``old`` pseudonyms, its ``new``
     pseudonyms (rotation breaks the join), and whose master id meets the other's.
-    Pseudonyms are computed once per distinct identifier.
+    Each key is computed once per distinct identifier. Both sides list their keys as rows of (comparison, key), so
+    that one join serves all comparisons, and its conditions read finished keys instead of the encryption behind them.
     """
     mine = identifier_counts(subject)
     mine = ps.pseudonymise(mine, {"p_old": label}, version=old, sources={"p_old": F.col("identifier")})
@@ -168,15 +169,18 @@ def audit_pseudonyms(spark: SparkSession, ps: Pseudonymiser, subject: DataFrame,
                              sources={"q_old": F.col("identifier")})
     theirs = ps.pseudonymise(theirs, {"q_new": label}, version=new, sources={"q_new": F.col("identifier")})
     theirs = hmac_master_id(spark, theirs, master_key, "identifier", "qm")
-    old_set = theirs.select(F.col("q_old").alias("p_old"), F.lit(True).alias("j_old")).distinct()
-    new_set = theirs.select(F.col("q_new").alias("p_old"), F.lit(True).alias("j_new")).distinct()
-    m_set = theirs.select(F.col("qm").alias("m"), F.lit(True).alias("j_m")).distinct()
-    joined = mine.join(old_set, "p_old", "left").join(new_set, "p_old", "left").join(m_set, "m", "left")
+
+    def keys(same_key: str, across_keys: str, master: str) -> Column:
+        compared = {"same_key": same_key, "across_keys": across_keys, "master": master}
+        return F.inline(F.array(*[F.struct(F.lit(k).alias("compared"), F.col(c).alias("key")) for k, c in compared.items()]))
+
+    met = theirs.select(keys("q_old", "q_new", "qm")).distinct().withColumn("met", F.lit(True))
+    joined = mine.select("n", keys("p_old", "p_old", "m")).join(met, ["compared", "key"], "left")
+    own = F.col("compared") == "same_key"
     return joined.agg(
-        F.count(F.lit(1)).alias("identifiers"),
-        F.count_distinct("p_old").alias("pseudonyms_v1"),
-        F.sum(F.when(F.col("j_old"), F.col("n")).otherwise(0)).cast("bigint").alias("joinable_same_key"),
-        F.sum(F.when(F.col("j_new"), F.col("n")).otherwise(0)).cast("bigint").alias("joinable_across_keys"),
-        F.sum(F.when(F.col("j_m"), F.col("n")).otherwise(0)).cast("bigint").alias("joinable_master"),
+        F.count_if(own).alias("identifiers"),
+        F.count_distinct(F.when(own, F.col("key"))).alias("pseudonyms_v1"),
+        *[F.sum(F.when(F.col("met") & (F.col("compared") == k), F.col("n")).otherwise(0)).cast("bigint").alias(f"joinable_{k}")
+          for k in ("same_key", "across_keys", "master")],
     ).select("identifiers", "pseudonyms_v1", (F.col("identifiers") - F.col("pseudonyms_v1")).alias("collisions"),
              "joinable_same_key", "joinable_across_keys", "joinable_master")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkedcare.functions import siv
 from linkedcare.functions.hashing import HmacKey
-from linkedcare.operators.pseudonyms import Pseudonymiser
+from linkedcare.operators.pseudonyms import Pseudonymiser, audit_pseudonyms
 
 KEY_V1 = b"0" * 32  # development keys, made up for the tests
 KEY_V2 = b"1" * 32
@@ -87,3 +87,14 @@ def test_hmac_matches_python(spark, messages, key):
     df = spark.createDataFrame([(m,) for m in messages], "m string")
     got = [r[0] for r in df.select(HmacKey(spark, key).hex_digest(F.col("m"))).collect()]
     assert got == [hmac.new(key, m.encode(), hashlib.sha256).hexdigest() for m in messages]
+
+
+def test_audit_encrypts_each_identifier_once_per_key(spark):
+    lines = spark.createDataFrame([("9434765919",), ("943 476 5919",), ("9999999999",)], "nhs_number string")
+    other = lines.where("nhs_number = '9434765919'")
+    audit = audit_pseudonyms(spark, Pseudonymiser(spark, {"v1": KEY_V1, "v2": KEY_V2}, "v2"), lines, other, "v1", "v2", b"master")
+    plan = audit._jdf.queryExecution().optimizedPlan().toString().lower()
+    # Three columns of pseudonyms at two calls each, and the longer chain for values of 16 bytes or more.
+    assert plan.count("aesencrypt") <= 9
+    assert audit.first().asDict() == {"identifiers": 2, "pseudonyms_v1": 2, "collisions": 0, "joinable_same_key": 2,
+                                      "joinable_across_keys": 0, "joinable_master": 2}
