@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkedcare.streaming.files import read_small_files
+
 
 def _type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
@@ -80,9 +82,11 @@ def observations(parsed: DataFrame) -> DataFrame:
 
 
 def read_patient_files(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, body) of the JSON files under ``path``, one patient document a file."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    """(file_name, body) of the JSON files in ``path`` and its folders, one patient document a file.
+
+    There may be millions of them, so tasks list the folders and read the files.
+    """
+    return read_small_files(spark, path).select(F.col("name").alias("file_name"), F.col("content").cast("string").alias("body"))
 
 
 def split_by_schema(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
