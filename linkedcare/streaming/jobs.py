@@ -119,10 +119,15 @@ INDEX_FIELDS = ("patient_id bigint, nhs_number string, date_of_birth string, pos
 MATCHED_FIELDS = "request_id bigint, batch_id bigint, outcome string, matched array<bigint>, patient_ids array<bigint>"
 
 
-def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None = None, batches_at_once: int = 8) -> DataFrame:
+#: Requests that a micro-batch of matching holds if each request batch is of average size.
+REQUESTS_AT_ONCE = 1_000_000
+
+
+def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None = None, batches_at_once: int | None = None) -> DataFrame:
     """Request batches matched in order of ``batch_id`` against an index that grows with each batch's newcomers.
 
-    A micro-batch takes the next ``batches_at_once`` batches. How many makes no difference to the matches, as
+    A micro-batch takes the next ``batches_at_once`` batches, by default as many as hold about ``REQUESTS_AT_ONCE``
+    requests, since each micro-batch reads the whole index. How many makes no difference to the matches, as
     newcomers are unverified and never match; with 1 each batch is committed on its own. Its results and newcomers count once both are
     written. A run ends when all batches that the table held at its start are done; the next run with the same
     ``run_dir`` goes on at the first unfinished one. New ids are greater than all earlier ones.
@@ -131,8 +136,11 @@ def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None =
     log = CommitLog(spark, run_dir)
     requests = read_table(spark, tables_dir, "match_requests")
     index = read_table(spark, tables_dir, "patient_index").select(*[f.split()[0] for f in INDEX_FIELDS.split(", ")])
-    done = {int(c.key) for c in log.commits()}
-    waiting = [r[0] for r in requests.select("batch_id").distinct().collect() if r[0] not in done]
+    # One record lists all batches of a micro-batch; records without a list are named by their only batch.
+    done = {int(n) for c in log.commits() for n in c.inputs or [c.key]}
+    sizes = {n: size for n, size in requests.groupBy("batch_id").count().collect() if n not in done}
+    waiting = list(sizes)
+    batches_at_once = batches_at_once or max(1, REQUESTS_AT_ONCE * len(sizes) // max(1, sum(sizes.values())))
 
     def handle(numbers: DataFrame, _: int) -> None:
         due = sorted(r.number for r in numbers.collect())
@@ -149,8 +157,7 @@ def stream_matching(spark: SparkSession, tables_dir: str, run_dir: str | None =
         outputs = {"results": written, "newcomers": log.write(added, "newcomers")}
         batch.unpersist()
         raw.unpersist()
-        for number in due:
-            log.commit(str(number), outputs if number == due[-1] else {})
+        log.commit(str(due[-1]), outputs, inputs=[str(number) for number in due])
 
     if waiting:
         _run_to_end(numbered_pieces(spark, waiting, batches_at_once), handle, f"{run_dir}/checkpoint", "stream_matching")
