@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of Parquet tables.
 
 Each job reads one table as a file stream (a new file in the folder is a new
-arrival; ``maxFilesPerTrigger`` 1 handles arrivals one at a time, in
-modification order), processes each micro-batch with the batch operators in
+arrival, taken in modification order; a micro-batch holds as many waiting files
+as make up ``BATCH_BYTES``), processes each micro-batch with the batch operators in
 ``foreachBatch``, checkpoints progress, and commits its outputs under the batch id.
 A run ends when it has handled all that has arrived, and returns the resulting
 table. Checkpoints and outputs live in ``run_dir``: a scheduled job passes the
@@ -27,6 +27,8 @@ from linkedcare.streaming.files import copy_to_store
 from linkedcare.streaming.sequence import numbered_pieces
 
 AS_OF = dt.date(2025, 7, 1)
+#: Waiting files of this size in all make a micro-batch. Each has its own jobs and commit, which small files share this way.
+BATCH_BYTES = 1 << 30
 
 
 def arrived(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,10 +36,10 @@ def arrived(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet")
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files that :func:`arrived` reads as a stream of arrivals."""
     return (spark.readStream.schema(arrived(spark, tables_dir, name).schema)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(f"{tables_dir.rstrip('/')}/{name}*.parquet"))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkedcare.plans import jobs
+from linkedcare.sources.commits import CommitLog
 from linkedcare.streaming import jobs as streams
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -28,6 +29,23 @@ def test_stream_feed_over_separate_arrivals(spark, data_dir, tmp_path):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_small_files_that_wait_share_a_micro_batch(spark, tmp_path):
+    lines = spark.createDataFrame([(n,) for n in range(6)], "row_id int")
+    lines.repartition(6, "row_id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "lines.parquet"))
+    seen = []
+    for run, size in (("all", streams.BATCH_BYTES), ("each", 1)):
+        stream = streams.table_stream(spark, str(tmp_path), "lines", size)
+        streams._run(stream, lambda batch, _: seen.append(sorted(r.row_id for r in batch.collect())), str(tmp_path / run), run)
+    assert seen[0] == list(range(6)) and sorted(seen[1:]) == [[n] for n in range(6)]
+
+
+def test_small_request_batches_are_matched_together(spark, data_dir, tmp_path):
+    got = streams.stream_matching(spark, f"{data_dir}/sf0.01", str(tmp_path))
+    numbers = sorted(r[0] for r in got.select("batch_id").distinct().collect())
+    record, = CommitLog(spark, str(tmp_path)).commits()
+    assert [int(n) for n in record.inputs] == numbers and len(numbers) > 1
+
+
 def test_stream_matching_equals_batch(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     got = streams.stream_matching(spark, tables).select("request_id", "outcome", "matched")
