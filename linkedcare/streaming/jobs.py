@@ -70,8 +70,7 @@ def stream_feed(spark: SparkSession, tables_dir: str, run_dir: str | None = None
     log = CommitLog(spark, run_dir)
 
     def canonical_rows(lines: DataFrame) -> DataFrame:
-        rows = canonical.canonicalise(lines, GP_FEED)
-        return rows.join(lines.select(F.col("row_id").alias("source_row_id"), F.col("line_no").alias("_line")), "source_row_id")
+        return canonical.canonicalise(lines, GP_FEED, lineage=("line_no",)).withColumnRenamed("line_no", "_line")
 
     stream = table_stream(spark, tables_dir, "gp_feed")
     _run(stream, lambda batch, batch_id: log.commit(f"batch {batch_id}", {"canonical": log.write(canonical_rows(batch), "canonical")}),
