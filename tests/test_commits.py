@@ -102,3 +102,16 @@ def test_streamed_arrivals_are_promoted_again_when_contents_change_back(spark, t
         assert [r.checksum for r in got] == [hashlib.sha256(content).hexdigest()]
     decisions = CommitLog(spark, str(tmp_path / "run")).read("decisions", "event_id bigint, outcome string")
     assert {r.event_id: r.outcome for r in decisions.collect()} == {1: "promoted", 2: "promoted", 3: "promoted", 4: "duplicate"}
+
+
+def test_arrivals_that_waited_together_count_in_order_of_time(spark, tmp_path):
+    tables = tmp_path / "tables"
+    spark.createDataFrame([], LEDGER).write.parquet(str(tables / "ingest_ledger.parquet"))
+    for number, content in enumerate([b"A", b"B", b"A", b"A"], start=1):
+        spark.createDataFrame([event(number, "a.csv", content)], EVENTS).coalesce(1).write.mode("append").parquet(str(tables / "landing_events.parquet"))
+    got = streams.stream_file_intake(spark, str(tables), str(tmp_path / "run")).collect()
+    assert [r.checksum for r in got] == [hashlib.sha256(b"A").hexdigest()]
+    log = CommitLog(spark, str(tmp_path / "run"))
+    assert {r.event_id: r.outcome for r in log.read("decisions", "event_id bigint, outcome string").collect()} == {
+        1: "promoted", 2: "promoted", 3: "promoted", 4: "duplicate"}
+    assert len(log.commits()) == 1
