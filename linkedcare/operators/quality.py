@@ -80,8 +80,12 @@ def repeated_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 
     Equal lines are grouped first (map-side partial aggregation keeps a hot
     repeated line cheap); every group contributes its size minus one repeats.
+    A line stands in its group as the SHA-256 of its cells, each with its length
+    or marked as null, so a group takes the same little memory however long its line is.
     """
-    groups = lines.groupBy("feed_file", *spec.cells).agg(F.count(F.lit(1)).alias("n"))
+    cells = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in spec.cells]
+    line = F.unhex(F.sha2(F.concat(*cells), 256))
+    groups = lines.groupBy("feed_file", line.alias("line")).agg(F.count(F.lit(1)).alias("n"))
     return groups.groupBy("feed_file").agg(
         F.sum("n").cast("bigint").alias("lines"),
         F.sum(F.col("n") - 1).cast("bigint").alias("repeats"))

@@ -7,7 +7,7 @@ import zipfile
 
 import pytest
 
-from linkedcare.operators import deprivation
+from linkedcare.operators import deprivation, quality
 from linkedcare.plans import feed_runs, jobs, pipelines
 from linkedcare.sources.archives import read_archived_records
 from linkedcare.sources.commits import CommitLog
@@ -47,6 +47,25 @@ def test_a_run_through_all_layers(spark, members, tmp_path):
     assert again.count() == 3
 
 
+def test_lines_of_a_large_file_are_written_by_several_tasks(spark, members, tmp_path):
+    lines, size = gp_lines(spark, [{}] * 4000), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "16k")
+    try:
+        feed_runs.canonical_from_gp_lines(lines, members, jobs.key_ring(spark), CommitLog(spark, str(tmp_path)), "monday")
+    finally:
+        spark.conf.unset(size)
+    assert len(list(tmp_path.glob("data/lines-*/feed_file=*/*.parquet"))) > 1
+
+
+def test_repeated_lines_are_told_by_exact_cells_and_grouped_without_them(spark):
+    same = {"given_name": "ab", "family_name": "c"}
+    lines = gp_lines(spark, [same, same, {"given_name": "a", "family_name": "bc"}, {"given_name": None}, {"given_name": ""}, {"given_name": "-"}, {"given_name": None}])
+    found = quality.repeated_lines(lines, GP_FEED)
+    assert [tuple(r) for r in found.collect()] == [("a/f.csv", 7, 2)]
+    moved = [line for line in quality.repeated_lines(lines, GP_FEED)._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert moved and not any("given_name" in line for line in moved)
+
+
 def test_appending_leaves_earlier_files_alone(spark, data_dir, tmp_path):
     tables = f"{data_dir}/sf0.001"
     first = pipelines.canonicalise_feed(spark, tables, str(tmp_path), dt.datetime(2025, 7, 1)).count()
