@@ -45,6 +45,7 @@ def canonical_from_gp_lines(lines: DataFrame, members: DataFrame, keys: Pseudony
 
     Writes ``lines`` (pseudonymised, one folder per feed file), ``canonical``, ``rejects`` (row_id and reason) and
     ``counts`` (lines that reach each layer, per file). The six identifying cells are stored nowhere but as pseudonyms.
+    The lines of a large feed file are written by several tasks, into several files of its folder.
     """
     measured = F.lit(True)
     for rule in canonical.MEASUREMENTS:
@@ -56,7 +57,7 @@ def canonical_from_gp_lines(lines: DataFrame, members: DataFrame, keys: Pseudony
     valid = kept.where("reason is null or reason = 'Invalid measurement'").withColumn("measured", F.col("reason").isNull()).drop("reason")
     hidden = keys.pseudonymise(valid, IDENTIFYING, sources={"nhs_number": clean_identifier(F.col("nhs_number"))})
     outputs = {"rejects": log.write(kept.where("reason is not null").select("row_id", "feed_file", "reason"), "rejects"),
-               "lines": log.write(hidden.drop("address_line").repartition("feed_file"), "lines", by="feed_file")}
+               "lines": log.write(hidden.drop("address_line").hint("rebalance", "feed_file"), "lines", by="feed_file")}
     stored = lines.sparkSession.read.schema(hidden.drop("address_line").schema).parquet(outputs["lines"])
     row = F.struct(*canonical.canonical_projection(GP_FEED), F.col("row_id").alias("source_row_id"))
     first = stored.where("measured").groupBy("feed_file", F.col("nhs_number").alias("_key")).agg(F.min_by(row, F.struct("line_no", "row_id")).alias("r"))
