@@ -8,7 +8,6 @@ chosen from these counts, and every piece then finds its place from its rank amo
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 
 import numpy as np
@@ -25,11 +24,6 @@ from linkedcare.sources.tables import read_table
 RANK_BITS = 48
 
 
-def _ids(encoding) -> bytes:
-    ids = encoding.ids
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens of each document's ids followed by ``end_id``.
@@ -38,7 +32,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
     which task a piece was made and how many pieces of its length that task had made before.
     """
     def make():
-        encode, made = encoder(tokenizer_file, _ids).encode, np.zeros(capacity + 1, np.int64)
+        encode, made = encoder(tokenizer_file, bytes).encode, np.zeros(capacity + 1, np.int64)
         end, part = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId()
 
         def pieces_of(values: list) -> list[dict]:

@@ -54,6 +54,24 @@ def test_spliced_chunks_equal_one_pass(chunk, overlap):
         assert token_pieces.split_pieces(text, chunk, overlap) == token_pieces.PIECE.findall(text)
 
 
+@pytest.mark.parametrize("ids_stand_for_bytes", [True, False])
+def test_new_pieces_are_encoded_together(tokenizer, ids_stand_for_bytes):
+    encoder, calls = token_pieces.PieceEncoder(TOKENIZER, bytes), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counted()
+    if not ids_stand_for_bytes:
+        encoder.sizes[:] = 0
+    texts = [prose(5, 3000), *ODD_TEXTS[1:]]
+    whole = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [b"".join(v) for v in encoder.encode(texts)] == whole
+    assert (sum(calls) < 100) == ids_stand_for_bytes
+
+
 def test_packing_places_every_token_once(spark, tokenizer):
     rows = packing.pack_documents(frame(spark, ODD_TEXTS + [prose(k, k) for k in range(60)]), TOKENIZER, 2, 128).collect()
     ids = {k: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for k, t in enumerate(ODD_TEXTS + [prose(k, k) for k in range(60)])}
