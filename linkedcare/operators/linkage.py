@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from linkedcare.functions.dates import parse_iso_ymd
 from linkedcare.operators.identity import clean_requests
+from linkedcare.session import fresh_folder
 
 
 @dataclass(frozen=True)
@@ -125,12 +126,12 @@ _KEY_COLUMNS = tuple(_k(c.field, j) for c in COMPARISONS for j in range(len(c.le
 
 
 def _rule_key(parts) -> Column:
-    """Composite blocking key as text; null when any part is null."""
+    """Hash of the composite blocking key, which takes less room than its text; null when any part is null."""
     keys = [F.col(_k(f, lv)) for f, lv in parts]
     complete = F.lit(True)
     for k in keys:
         complete = complete & k.isNotNull()
-    return F.when(complete, F.concat_ws("\x1f", *[k.cast("string") for k in keys]))
+    return F.when(complete, F.xxhash64(F.concat_ws("\x1f", *[k.cast("string") for k in keys])))
 
 
 def _rule_holds(parts) -> Column:
@@ -150,6 +151,13 @@ def _blocked(keyed: DataFrame, prefix: str) -> DataFrame:
                            *[F.col(c).alias(prefix + c) for c in ("rec_id",) + _KEY_COLUMNS])
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once and read back, so that several uses share the work and Spark knows their size."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 #: Records of one side of a block that meet those of the other side in one task.
 BLOCK_ROWS = 5_000
 
@@ -159,12 +167,14 @@ def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
 
     A block with more than ``BLOCK_ROWS`` records on a side is cut into parts on that side, and each part
     meets each part of the other side on its own. So a common name with a default birth date spreads over
-    many tasks, and every pair still meets once.
+    many tasks, and every pair still meets once. The few large blocks are stored first: knowing their size, Spark
+    sends them to the records instead of shuffling all records to them.
     """
     sizes = (left.groupBy("_rule", "_key").agg(F.count("*").alias("l_n"))
              .join(right.groupBy("_rule", "_key").agg(F.count("*").alias("r_n")), ["_rule", "_key"])
              .where((F.col("l_n") > BLOCK_ROWS) | (F.col("r_n") > BLOCK_ROWS))
              .select("_rule", "_key", *[F.ceil(F.col(f"{side}_n") / BLOCK_ROWS).cast("int").alias(f"{side}_parts") for side in "lr"]))
+    sizes = _stored(sizes, "linkage-blocks")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         parts = {side: F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other)}
@@ -184,8 +194,9 @@ def candidate_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     first = F.lit(True)
     keep = F.lit(False)
     for i, (_, parts) in enumerate(BLOCKING_RULES):
-        keep = keep | ((F.col("_rule") == i) & first)
-        first = first & ~_rule_holds(parts)
+        holds = _rule_holds(parts)  # different keys may share a hash
+        keep = keep | ((F.col("_rule") == i) & first & holds)
+        first = first & ~holds
     names = F.element_at(F.array(*[F.lit(n) for n, _ in BLOCKING_RULES]), F.col("_rule") + 1)
     return joined.where(keep).select(names.alias("rule"), *[F.col(p + c) for p in ("l_", "r_")
                                                             for c in ("rec_id",) + _KEY_COLUMNS])
@@ -325,7 +336,8 @@ def match_probabilistic(requests: DataFrame, index: DataFrame, as_of, threshold:
     """
     left = request_records(requests, as_of, key)
     right = index_records(index, verified_only)
-    compared = compare_pairs(candidate_pairs(left, right))
+    # The weights and the scores both need the pairs, so these are found once and stored as small numbers.
+    compared = _stored(compare_pairs(candidate_pairs(left, right)), "linkage-pairs")
     params = _parameters(linkage_weights(left, right, compared), prior_weight(left, right, compared))
     scored = score_pairs(compared, params, threshold)
     return scored.select(F.col("l_rec_id").alias(key), F.col("r_rec_id").alias("patient_id"), "rule",

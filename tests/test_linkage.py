@@ -37,11 +37,16 @@ REQUESTS = [  # request_id, nhs, dob, postcode, first, last, sex (made up)
 ]
 
 
-def _frames(spark):
+def _tables(spark):
     index = spark.createDataFrame(INDEX, "patient_id long, nhs_number string, given_name string, family_name string, "
                                          "date_of_birth string, postcode string, sex string, verified boolean")
     req = spark.createDataFrame(REQUESTS, "request_id long, nhs_number string, dob string, postcode string, "
                                           "first_name string, last_name string, sex string")
+    return req, index
+
+
+def _frames(spark):
+    req, index = _tables(spark)
     return linkage.request_records(req, AS_OF), linkage.index_records(index)
 
 
@@ -136,3 +141,8 @@ def test_large_blocks_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(linkage, "BLOCK_ROWS", 8)
     got = sorted((r._rule, r._key, r.l_rec_id, r.r_rec_id) for r in linkage._meet(left, right).collect())
     assert got == sorted([(0, "hot", a, b) for a in range(70) for b in range(50)] + [(0, "b", 100, 200), (1, "b", 101, 201)])
+
+
+def test_scoring_reads_stored_pairs(spark):
+    files = linkage.match_probabilistic(*_tables(spark), AS_OF).inputFiles()
+    assert files and all("linkage-pairs" in f for f in files)
