@@ -102,7 +102,7 @@ def _csv_options(spec: FeedSpec) -> dict:
     return {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true"}
 
 
-def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec, glob: str = "*.csv") -> DataFrame:
+def read_feed_files(spark: SparkSession, path: str | list[str], spec: FeedSpec, glob: str = "*.csv") -> DataFrame:
     """Read feed CSV files (recursively) into lineage columns plus one string column per cell.
 
     Records are addressed by position, whatever the preamble and repeated headers hold. ``line_no`` is the
@@ -113,17 +113,20 @@ def read_feed_files(spark: SparkSession, path: str, spec: FeedSpec, glob: str =
     data = read_records(spark, path, glob, head_lines).where((F.col("line_no") > head_lines) & (F.length("text") > 0))
     schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.cells])
     cells = F.from_csv(F.col("text"), schema.simpleString(), _csv_options(spec))
-    return data.select("feed_file", "line_no", "received_at", cells.alias("_cells")).select(
-        F.xxhash64("feed_file", "line_no").alias("row_id"), "feed_file", "line_no", "received_at", *[F.col("_cells")[c].alias(c) for c in spec.cells])
+    # As rows of an array the cells are parsed once, however many filters and keys of later steps use them.
+    return data.select(F.xxhash64("feed_file", "line_no").alias("row_id"), "feed_file", "line_no", "received_at", F.inline(F.array(cells)))
 
 
 def _csv_line(cols: list[Column]) -> Column:
     """One CSV line: cells quoted only when they hold a comma, quote or line break; null as empty."""
-    def cell(c: Column) -> Column:
-        text = F.coalesce(c.cast("string"), F.lit(""))
-        needs = text.rlike(r'[",\r\n]')
-        return F.when(needs, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
-    return F.concat_ws(",", *[cell(c) for c in cols])
+    def cell(text: Column) -> Column:
+        return F.when(text.rlike(r'[",\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+    texts = [F.coalesce(c.cast("string"), F.lit("")) for c in cols]
+    plain = F.concat_ws(",", *texts)
+    # Cells are looked at one by one only in lines with more commas than those between cells, a quote or a line break.
+    commas = F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit("")))
+    special = (commas >= len(cols)) | F.contains(plain, F.lit('"')) | F.contains(plain, F.lit("\n")) | F.contains(plain, F.lit("\r"))
+    return F.when(special, F.array_join(F.transform(F.array(*texts), cell), ",")).otherwise(plain)
 
 
 def write_feed_files(lines: DataFrame, all_files: DataFrame, spec: FeedSpec, out_dir: str,

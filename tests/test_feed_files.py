@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from linkedcare.sources import records
 from linkedcare.sources.feeds import GP_FEED, SFT_FEED, read_feed_files, write_feed_files
 from linkedcare.sources.records import read_records
 
@@ -64,3 +65,25 @@ def test_written_feeds_read_back_equal(spark, small_splits, tmp_path, spec):
     back = read_feed_files(spark, str(tmp_path / "out"), spec, glob="*")
     got = {r[spec.cells[0]]: [c or "" for c in r[2:]] for r in back.select(F.col("feed_file"), "line_no", *spec.cells).collect()}
     assert got == {row[2]: list(row[2:]) for row in data} and back.count() == len(data)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_small_files_are_cut_into_the_records_that_splits_give(spark, tmp_path, monkeypatch, ending):
+    for seed in range(6):
+        text = io.StringIO()
+        text.write(f'a "stray quote{ending}head{ending}')
+        csv.writer(text, lineterminator=ending).writerows(rows(seed, 80, 5))
+        (tmp_path / f"f{seed}.csv").write_bytes(text.getvalue().encode())
+    for k, text in enumerate(["", "x", '"x', "x\n", "\n", "a\nb", 'a\n"b\n', "a\nb\n\n\nc\n\n", 'a\nb\n1,"open\n\nto the end\n', 'a\nb\n1,a"b,c\n"x"y,\n,"p\nq"r,\n,,']):
+        (tmp_path / f"g{k}.csv").write_text(text.replace("\n", ending), newline="")
+    whole = [tuple(r) for r in read_records(spark, str(tmp_path), "*.csv", 2).collect()]
+    monkeypatch.setattr(records, "WHOLE_BYTES", -1)
+    split = [tuple(r) for r in read_records(spark, str(tmp_path), "*.csv", 2).collect()]
+    assert sorted(whole) == sorted(split) and len(whole) > 6 * 80
+
+
+def test_cells_are_parsed_once_whatever_filters_follow(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("\n\nhead\n" + ",".join("x" for _ in GP_FEED.cells) + "\n")
+    found = read_feed_files(spark, str(tmp_path), GP_FEED).where("length(trim(nhs_number)) > 0 and upper(sex) <> 'Y'")
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 1 and plan.count("from_csv") == 1
