resolve_patients: shuffle only the needed columns, and once by identifier

Symptom: resolve_patients wrote 323 MB of shuffle data for 72 MB of feed tables.
Evidence: Every record crossed the network with measurements it never uses and with its sort keys twice, then again by version and again by identifier.
Fix: Lines without a usable identifier and unused columns go before the first shuffle, and one shuffle by identifier serves both later steps.
Effect: at 1 GB of input CPU 1754 -> 1287 s, shuffle 3.26 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 65 -> 50 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 8775 -> 5814 s, shuffle 20.61 -> 15.17 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 99 -> 73 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1758 -> 1150 s, shuffle 3.08 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 71 -> 46 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkedcare.functions.cells import is_present, nullify_tokens
 from linkedcare.functions.dates import parse_dd_mon_yy
 from linkedcare.functions.demographics import clean_birth_date, clean_name, clean_postcode
-from linkedcare.functions.identifiers import clean_identifier
+from linkedcare.functions.identifiers import clean_identifier, normalise_identifier
 from linkedcare.sources.feeds import FeedSpec, with_null_tokens
 
 PLACEHOLDER_IDENTIFIER = "9999999999"  # identifier some GP systems write for unknown patients
@@ -58,21 +58,23 @@ def valid_canonical_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def canonicalise(lines: DataFrame, spec: FeedSpec, scope: tuple[str, ...] = ("feed_file",),
-                 lineage: tuple[str, ...] = ()) -> DataFrame:
+                 lineage: tuple[str, ...] = (), columns: list[Column] | None = None) -> DataFrame:
     """One canonical row per (scope, identifier as given): the valid line with the smallest line number.
 
-    ``lineage`` names further columns of that line to keep.
+    ``lineage`` names further columns of that line to keep. ``columns`` are the canonical columns wanted besides
+    the identifier, all by default; a caller that needs few of them spares the shuffle the others.
 
-    ``min_by`` is an aggregate, so Spark combines map-side before the shuffle: a
+    ``min`` is an aggregate, so Spark combines map-side before the shuffle: a
     placeholder identifier on a tenth of all lines costs one row per task, not
-    one giant window partition.
+    one giant window partition. The line's place comes first in the row it takes
+    the smallest of, so that no value is shuffled twice.
     """
     valid = valid_canonical_lines(lines, spec)
-    row = F.struct(*canonical_projection(spec), F.col("row_id").alias("source_row_id"), *lineage)
+    patient = F.struct(*(columns or canonical_projection(spec))).dropFields("nhs_number").alias("patient")
+    row = F.struct("line_no", "row_id", patient, *[c for c in lineage if c != "line_no"])
     key = spec.canonical["nhs_number"]
-    kept = valid.groupBy(*scope, F.col(key).alias("_key")).agg(
-        F.min_by(row, F.struct("line_no", "row_id")).alias("r"))
-    return kept.select(*scope, "r.*")
+    kept = valid.groupBy(*scope, F.col(key).alias("_key")).agg(F.min(row).alias("r"))
+    return kept.select(*scope, F.col("_key").alias("nhs_number"), "r.patient.*", F.col("r.row_id").alias("source_row_id"), *[f"r.{c}" for c in lineage])
 
 
 def find_conflicts(lines: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -159,26 +161,29 @@ def identity_records(lines: DataFrame, spec: FeedSpec, as_of) -> DataFrame:
 
     ``source`` orders records by arrival, then feed, file and line. The placeholder identifier is left out.
     """
-    rows = canonicalise(lines, spec, lineage=("received_at", "line_no"))
+    # Lines without a usable identifier go first, so that they are not shuffled.
+    usable = lines.where(clean_identifier(F.col(spec.canonical["nhs_number"])) != PLACEHOLDER_IDENTIFIER)
+    rows = canonicalise(usable, spec, lineage=("received_at", "line_no"),
+                        columns=[F.col(spec.canonical[c]).alias(c) for c in IDENTITY_FIELDS])
     born = F.col("date_of_birth")
     born = parse_dd_mon_yy(born, as_of) if spec.date_style == "dd-Mon-yy" else clean_birth_date(born, as_of).try_cast("date")
-    rows = rows.select(
-        clean_identifier(F.col("nhs_number")).alias("nhs_number"), clean_name(F.col("given_name")).alias("given_name"),
+    return rows.select(
+        normalise_identifier(F.col("nhs_number")).alias("nhs_number"), clean_name(F.col("given_name")).alias("given_name"),
         clean_name(F.col("family_name")).alias("family_name"), born.alias("date_of_birth"),
         clean_postcode(F.col("postcode")).alias("postcode"),
         F.struct("received_at", F.lit(spec.name).alias("feed"), "feed_file", "line_no",
                  F.col("source_row_id").alias("row_id")).alias("source"))
-    return rows.where(F.col("nhs_number") != PLACEHOLDER_IDENTIFIER)
 
 
 def resolve_patients(records: DataFrame) -> DataFrame:
     """One row per identifier: its first record whole, the number of records, and how many contradict the first.
 
-    Equal records are counted together first, so an identifier with many records costs one row per distinct version.
+    Equal records are counted together first. Records are shuffled once, by identifier, which serves both steps: an
+    identifier has no more than one record per file and spelling, however many lines carry it.
     """
-    versions = records.groupBy("nhs_number", *IDENTITY_FIELDS).agg(F.min("source").alias("source"), F.count(F.lit(1)).alias("n"))
-    first = versions.groupBy("nhs_number").agg(
-        F.min_by(F.struct("source", "n", *IDENTITY_FIELDS), "source").alias("f"), F.sum("n").alias("records"))
+    versions = records.repartition("nhs_number").groupBy("nhs_number", *IDENTITY_FIELDS).agg(
+        F.min("source").alias("source"), F.count(F.lit(1)).alias("n"))
+    first = versions.groupBy("nhs_number").agg(F.min(F.struct("source", "n", *IDENTITY_FIELDS)).alias("f"), F.sum("n").alias("records"))
     return first.select("nhs_number", "f.source.feed", F.col("f.source.row_id").alias("source_row_id"),
                         *[f"f.{c}" for c in IDENTITY_FIELDS], "records", (F.col("records") - F.col("f.n")).alias("conflicts"))
 

@@ -7,7 +7,7 @@ import zipfile
 
 import pytest
 
-from linkedcare.operators import deprivation, quality
+from linkedcare.operators import canonical, deprivation, quality
 from linkedcare.plans import feed_runs, jobs, pipelines
 from linkedcare.sources.archives import read_archived_records
 from linkedcare.sources.commits import CommitLog
@@ -66,6 +66,21 @@ def test_repeated_lines_are_told_by_exact_cells_and_grouped_without_them(spark):
     assert moved and not any("given_name" in line for line in moved)
 
 
+def test_patients_are_resolved_with_little_shuffled(spark):
+    hot = [{"file": f"{k % 3}/f.csv", "given_name": "quenbyr " if k else "Other"} for k in range(30)]
+    odd = [{"nhs_number": v} for v in (None, "", "NULL", "9999999999", "999 999 9999", "9434765918", "943 476 5919")]
+    lines = gp_lines(spark, [*hot, *odd, {"nhs_number": "4010232137", "sex": None}, {"nhs_number": "4010232137", "date_of_birth": "?"}])
+    records = canonical.identity_records(lines.unionByName(lines), GP_FEED, jobs.AS_OF)
+    found = canonical.resolve_patients(records)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    # By file and identifier, then by identifier.
+    assert sum("Exchange" in line for line in plan) == 2
+    assert not any("height" in line or "sex" in line for line in plan if "partial_min" in line)
+    born = dt.date(1985, 6, 27)
+    assert {tuple(r) for r in found.collect()} == {("9434765919", "gp", 0, "Other", "Zathfarne", born, "LS1 4AP", 4, 3),
+                                                   ("4010232137", "gp", 38, "Quenbyr", "Zathfarne", None, "LS1 4AP", 1, 0)}
+
+
 def test_appending_leaves_earlier_files_alone(spark, data_dir, tmp_path):
     tables = f"{data_dir}/sf0.001"
     first = pipelines.canonicalise_feed(spark, tables, str(tmp_path), dt.datetime(2025, 7, 1)).count()
